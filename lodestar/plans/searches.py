@@ -84,6 +84,13 @@ def distinct_searchers_per_day(searches: DataFrame, rsd: float = 0.01) -> DataFr
                                  F.approx_count_distinct("user_id", rsd).alias("users"))
 
 
+def tsv_roundtrip(spark: SparkSession, searches: DataFrame, folder: str) -> DataFrame:
+    """Write searches as unquoted TSV to ``folder`` and read them back with the
+    positional schema; null and empty text both read back as null."""
+    write_tsv(searches.select("user_id", "timestamp", "query"), folder)
+    return read_tsv(spark, folder, schemas.SEARCHES)
+
+
 # ---------------------------------------------------------------- table entries
 
 def _searches(spark, root):
@@ -106,6 +113,11 @@ def search_sessions_tables(spark, root):
     return search_sessions(_searches(spark, root))
 
 
+def tsv_roundtrip_tables(spark, root):
+    from lodestar.session import scratch_path
+    return tsv_roundtrip(spark, _searches(spark, root), scratch_path(spark, "searches-tsv"))
+
+
 def distinct_searchers_per_day_tables(spark, root):
     return distinct_searchers_per_day(_searches(spark, root))
 

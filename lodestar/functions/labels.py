@@ -36,8 +36,7 @@ def comma_item_count(c: str | Column) -> Column:
 
 def uri_extension(uri: str | Column) -> Column:
     """Text after the last '.' of the uri (query string included); null without '.'."""
-    u = col_(uri)
-    return F.when(F.locate(".", u) > 0, F.substring_index(u, ".", -1))
+    return F.get(F.regexp_extract_all(col_(uri), F.lit(r"(?s).*\.(.*)"), F.lit(1)), 0)
 
 
 def is_page_request(uri: str | Column, extensions=IMAGE_EXTENSIONS,

@@ -37,6 +37,11 @@ def utc_text_from_millis(ms: str | Column, millis: bool = False, sep: str = "T",
     return F.when(ms.isNotNull(), F.concat(date_text, F.lit(sep), clock))
 
 
+def utc_date_from_seconds(sec: str | Column) -> Column:
+    """``yyyy-MM-dd`` (UTC) of epoch seconds; references its input once."""
+    return F.date_from_unix_date(F.floor(col_(sec) / F.lit(86400)).cast("int")).cast("string")
+
+
 def utc_text_from_seconds(sec: str | Column, sep: str = "T") -> Column:
     """Render epoch seconds as ``yyyy-MM-dd<sep>HH:mm:ss`` in UTC."""
     return utc_text_from_millis(col_(sec).cast("long") * 1000, sep=sep)
@@ -84,7 +89,9 @@ def clf_to_iso(time: str | Column, offset: str = "shifted") -> Column:
     """CLF time stamp to ``yyyy-MM-ddTHH:mm:ss``.
 
     ``offset='shifted'`` adds the offset to the clock time (the report's dating);
-    ``offset='utc'`` subtracts it, giving true UTC.
+    ``offset='utc'`` subtracts it, giving true UTC.  The rendering refers to the
+    parsed seconds several times, so over large tables parse into a column first
+    and render from that column (see ``with_clf_seconds``).
     """
     if offset == "shifted":
         return utc_text_from_seconds(clf_shifted_seconds(time))
@@ -106,3 +113,17 @@ def compact_search_time_seconds(ts: str | Column) -> Column:
     parsed = F.try_to_timestamp(F.concat(F.lit("20"), t, F.lit("+0000")),
                                 F.lit("yyyyMMddHHmmssZ"))
     return F.when(t.rlike(r"^\d{12}$"), F.unix_timestamp(parsed))
+
+
+def with_clf_seconds(df, time: str = "time", shifted: str | None = None, utc: str | None = None):
+    """Add the parsed CLF instant as epoch-second columns, parsing each time once.
+
+    ``shifted`` names the clock-plus-offset column, ``utc`` the true UTC one.
+    Rendering text from these columns keeps the parse out of every reference.
+    """
+    out = df.withColumn("_clock_s", clf_clock_seconds(time)).withColumn("_off_s", clf_offset_seconds(time))
+    if shifted:
+        out = out.withColumn(shifted, F.col("_clock_s") + F.col("_off_s"))
+    if utc:
+        out = out.withColumn(utc, F.col("_clock_s") - F.col("_off_s"))
+    return out.drop("_clock_s", "_off_s")

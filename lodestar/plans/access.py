@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from lodestar import tables
 from lodestar.functions.labels import IMAGE_EXTENSIONS, is_page_request, uri_extension
-from lodestar.functions.time import (clf_shifted_seconds, clf_to_iso, clf_utc_seconds,
-                                     utc_text_from_seconds)
+from lodestar.functions.time import utc_date_from_seconds, utc_text_from_seconds, with_clf_seconds
 from lodestar.operators.ranking import collect_ranked, top_k, top_k_per_group
 from lodestar.operators.sessions import sessionize
 from lodestar.sources.access_log import parse_access_log, read_access_log
@@ -25,10 +24,10 @@ TOP_URI_FIELDS = ("uri", "num_requests", "num_bytes")
 
 def clf_times(requests: DataFrame) -> DataFrame:
     """``(time, iso_time, utc_time, date)`` for every distinct time stamp."""
-    times = requests.select("time").distinct()
-    iso = clf_to_iso("time", "shifted")
-    return times.select("time", iso.alias("iso_time"), clf_to_iso("time", "utc").alias("utc_time"),
-                        F.substring(iso, 1, 10).alias("date"))
+    times = with_clf_seconds(requests.select("time").distinct(), shifted="_a", utc="_b")
+    iso = times.select("time", utc_text_from_seconds("_a").alias("iso_time"),
+                       utc_text_from_seconds("_b").alias("utc_time"))
+    return iso.withColumn("date", F.substring("iso_time", 1, 10))
 
 
 def non_image_requests(requests: DataFrame, extensions=IMAGE_EXTENSIONS,
@@ -42,11 +41,10 @@ def non_image_requests(requests: DataFrame, extensions=IMAGE_EXTENSIONS,
 def page_counts(requests: DataFrame, offset: str = "shifted", extensions=IMAGE_EXTENSIONS,
                 keep_extensionless: bool = False) -> DataFrame:
     """``(date, uri, n, b)``: requests and bytes per kept uri and day."""
-    seconds = clf_shifted_seconds("time") if offset == "shifted" else clf_utc_seconds("time")
     if offset not in ("shifted", "utc"):
         raise ValueError(f"unknown offset mode {offset!r}")
-    dated = requests.select(F.substring(utc_text_from_seconds(seconds), 1, 10).alias("date"),
-                            "uri", "bytes")
+    timed = with_clf_seconds(requests.select("time", "uri", "bytes"), **{offset: "_s"})
+    dated = timed.select(utc_date_from_seconds("_s").alias("date"), "uri", "bytes")
     kept = dated.where(is_page_request("uri", extensions, keep_extensionless))
     return kept.groupBy("date", "uri").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b"))
 
@@ -86,8 +84,7 @@ def daily_report_lines(report: DataFrame) -> DataFrame:
 
 def utc_requests(requests: DataFrame) -> DataFrame:
     """Requests whose time parses, with true UTC epoch seconds and text."""
-    s = clf_utc_seconds("time")
-    return (requests.withColumn("utc_s", s).where(F.col("utc_s").isNotNull())
+    return (with_clf_seconds(requests, utc="utc_s").where(F.col("utc_s").isNotNull())
             .withColumn("utc_time", utc_text_from_seconds("utc_s")))
 
 
@@ -148,7 +145,7 @@ def host_visit_sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame
 
 def requests_table(spark: SparkSession, root: str) -> DataFrame:
     """Parsed requests of the ``access_log`` table."""
-    return parse_access_log(tables.load(spark, root, "access_log", "line"))
+    return parse_access_log(tables.spread(tables.load(spark, root, "access_log", "line")))
 
 
 def read_access_log_tables(spark, root):

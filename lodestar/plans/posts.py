@@ -172,7 +172,7 @@ def top_words(posts: DataFrame, min_share: float = 0.005, max_share: float = 0.0
 # ---------------------------------------------------------------- table entries
 
 def _posts(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return tables.load(spark, root, "posts", *cols)
+    return tables.spread(tables.load(spark, root, "posts", *cols))
 
 
 def keyword_rate_by_state_tables(spark, root):

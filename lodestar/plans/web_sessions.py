@@ -142,7 +142,7 @@ def user_visit_summary(client: DataFrame, pairs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- table entries
 
 def _log(spark, root):
-    return split_app_log(tables.load(spark, root, "server_log", "line"))
+    return split_app_log(tables.spread(tables.load(spark, root, "server_log", "line")))
 
 
 def _events(spark, root):

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lodestar import schemas
 from lodestar.functions.labels import is_page_request
 from lodestar.functions.text import keyword_flag, place_state
-from lodestar.functions.time import clf_shifted_seconds, clf_utc_seconds, utc_text_from_seconds
+from lodestar.functions.time import utc_date_from_seconds, utc_text_from_seconds, with_clf_seconds
 from lodestar.operators.sessions import sessionize
 from lodestar.plans.access import daily_report
 from lodestar.plans.posts import DEFAULT_KEYWORDS
@@ -56,8 +56,8 @@ def start_daily_top_uris(spark: SparkSession, source: str, state_dir: str, fmt:
     """
     lines = _stream(spark, source, "line string", fmt, max_files)
     req = parse_access_log(lines)
-    dated = req.select(F.substring(utc_text_from_seconds(clf_shifted_seconds("time")), 1, 10).alias("date"),
-                       "uri", "bytes").where(is_page_request("uri"))
+    dated = with_clf_seconds(req, shifted="_s").select(
+        utc_date_from_seconds("_s").alias("date"), "uri", "bytes").where(is_page_request("uri"))
     counts = dated.groupBy("date", "uri").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b"))
     pages_dir, report_dir = f"{state_dir}/pages", f"{state_dir}/report"
 
@@ -86,7 +86,7 @@ def start_status_counts(spark: SparkSession, source: str, state_dir: str, fmt: s
                         max_files: int = 1, available_now: bool = False) -> StreamingQuery:
     """Keep requests and bytes per true UTC hour and status current."""
     lines = _stream(spark, source, "line string", fmt, max_files)
-    req = parse_access_log(lines).withColumn("_s", clf_utc_seconds("time")).where(F.col("_s").isNotNull())
+    req = with_clf_seconds(parse_access_log(lines), utc="_s").where(F.col("_s").isNotNull())
     hourly = (req.select(F.substring(utc_text_from_seconds("_s"), 1, 13).alias("hour"), "status", "bytes")
               .groupBy("hour", "status").agg(F.count(F.lit(1)).alias("requests"),
                                              F.sum("bytes").cast("long").alias("bytes")))

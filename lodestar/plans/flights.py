@@ -68,12 +68,17 @@ def ranked_carriers(flights: DataFrame, penalty: float = DEFAULT_PENALTY,
     score is the mean of ``arr - avg_arrival_delay - avg_departure_delay`` over
     its matched flights.  Flights without a match on either side drop out.
     """
-    d = _delays(flights, penalty)
+    # Flights are first reduced to one row per (carrier, origin, dest) route, so
+    # the joins with the airport averages touch routes, not individual flights:
+    # the mean of arr - A - D over a route's n flights is (sum arr - n*A - n*D) / n.
+    routes = (_delays(flights, penalty).groupBy("unique_carrier", "origin_airport_id", "dest_airport_id")
+              .agg(F.sum("arr").alias("_arr"), F.count(F.lit(1)).alias("_n")))
     dep = departure_averages(flights).withColumnRenamed("airport", "origin_airport_id")
     arr = arrival_averages(flights, penalty, arrival_key).withColumnRenamed("airport", "dest_airport_id")
-    matched = d.join(dep, "origin_airport_id").join(arr, "dest_airport_id")
-    score = F.col("arr") - F.col("avg_arrival_delay") - F.col("avg_departure_delay")
-    return matched.groupBy("unique_carrier").agg(F.avg(score).alias("normalized_arrival_delay"))
+    matched = routes.join(dep, "origin_airport_id").join(arr, "dest_airport_id")
+    excess = F.col("_arr") - F.col("_n") * (F.col("avg_arrival_delay") + F.col("avg_departure_delay"))
+    return matched.groupBy("unique_carrier").agg(
+        (F.sum(excess) / F.sum("_n")).alias("normalized_arrival_delay"))
 
 
 def airline_delay_report(flights: DataFrame, k: int = 20, penalty: float = DEFAULT_PENALTY,

@@ -33,9 +33,13 @@ def _points(df: DataFrame, start: str, bucket_ms: int) -> DataFrame:
 
 def overlap_join(left: DataFrame, right: DataFrame, key: str,
                  start: str = "start_ms", end: str = "end_ms",
-                 bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                 bucket_ms: int = DEFAULT_BUCKET_MS, strict: bool = True) -> DataFrame:
     """All strictly overlapping pairs with equal ``key``.
 
+    With ``strict=False`` the later start may also equal the earlier interval's
+    start or end, so equal starts and touching ends match (pairs with equal
+    starts are then reported once, from the first direction).
+
     ``left`` and ``right`` must both carry ``key``, ``start`` and ``end``; their
     other columns must not clash.  The result has ``key`` once and the other
     columns of both sides, with the sides' ``start``/``end`` renamed to
@@ -49,13 +53,21 @@ def overlap_join(left: DataFrame, right: DataFrame, key: str,
     # right starts strictly inside left
     a = _covering(lft, "left_start", "left_end", bucket_ms).join(
         _points(rgt, "right_start", bucket_ms), [key, "_bucket"])
-    a = a.where((F.col("left_start") < F.col("right_start"))
-                & (F.col("right_start") < F.col("left_end")))
+    if strict:
+        a = a.where((F.col("left_start") < F.col("right_start"))
+                    & (F.col("right_start") < F.col("left_end")))
+    else:
+        a = a.where((F.col("left_start") <= F.col("right_start"))
+                    & (F.col("right_start") <= F.col("left_end")))
     # left starts strictly inside right
     b = _points(lft, "left_start", bucket_ms).join(
         _covering(rgt, "right_start", "right_end", bucket_ms), [key, "_bucket"])
-    b = b.where((F.col("right_start") < F.col("left_start"))
-                & (F.col("left_start") < F.col("right_end")))
+    if strict:
+        b = b.where((F.col("right_start") < F.col("left_start"))
+                    & (F.col("left_start") < F.col("right_end")))
+    else:
+        b = b.where((F.col("right_start") < F.col("left_start"))
+                    & (F.col("left_start") <= F.col("right_end")))
     out = [key, *lcols, "left_start", "left_end", *rcols, "right_start", "right_end"]
     # The two directions exclude each other (one needs left.start < right.start,
     # the other the reverse), and a point lies in exactly one bucket, so no pair

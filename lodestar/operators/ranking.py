@@ -56,3 +56,15 @@ def arg_best(df: DataFrame, group: Sequence[str], sort_key: Sequence[Column],
     best = F.min(F.struct(*key_fields, *[F.col(p) for p in payload])).alias("_best")
     agg = df.groupBy(*group).agg(best)
     return agg.select(*group, *[F.col("_best")[p].alias(p) for p in payload])
+
+
+def enumerate_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                       out: str = "i") -> DataFrame:
+    """Zero-based position of every row within its group in ``order``.
+
+    This numbers every row, so one group's rows meet in one task; to pick the
+    first or last row of each group prefer ``arg_best``, which aggregates
+    partially.
+    """
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(out, F.row_number().over(w) - 1)

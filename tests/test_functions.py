@@ -193,3 +193,15 @@ def test_overlap_join_matches_brute_force(spark):
     expected = sorted((x[1], y[1]) for x in a for y in b if x[0] == y[0] and
                       ((x[2] < y[2] < x[3]) or (y[2] < x[2] < y[3])))
     assert got == expected
+
+
+def test_overlap_join_closed_matches_brute_force(spark):
+    rng = random.Random(11)
+    a = [(rng.choice("xy"), i, s, s + rng.randint(0, 30)) for i, s in enumerate(rng.randint(0, 200) for _ in range(80))]
+    b = [(rng.choice("xy"), i, s, s + rng.randint(0, 30)) for i, s in enumerate(rng.randint(0, 200) for _ in range(80))]
+    left = spark.createDataFrame(a, "k string, lid int, start_ms long, end_ms long")
+    right = spark.createDataFrame(b, "k string, rid int, start_ms long, end_ms long")
+    got = sorted((r["lid"], r["rid"]) for r in overlap_join(left, right, "k", bucket_ms=17, strict=False).collect())
+    expected = sorted((x[1], y[1]) for x in a for y in b if x[0] == y[0] and
+                      ((x[2] <= y[2] <= x[3]) or (y[2] < x[2] <= y[3])))
+    assert got == expected

@@ -14,23 +14,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.session import checkpoint_root
+
 # Width of the time buckets that bound every window: a window holds one user's
 # events of one bucket, and the cross-bucket pass holds one row per active bucket.
 DEFAULT_BUCKET_MS = 10 * 60 * 1000
 
 
 def sessionize(df: DataFrame, user: str, time_ms: str, gap_ms: int = 30 * 60 * 1000,
-               session_col: str = "session_index", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+               session_col: str = "session_index", bucket_ms: int = DEFAULT_BUCKET_MS,
+               materialize: bool = True) -> DataFrame:
     """Number each user's sessions from 1 in time order.
 
     A new session starts at an event more than ``gap_ms`` after the user's
     previous event; a pause of exactly ``gap_ms`` stays in the session and equal
     times share one.  Rows with a null user or time are dropped.
+
+    The events are read by two passes (bucket summaries, then numbering).  With
+    ``materialize`` they are first written once as a reliable checkpoint in the
+    cluster's shared checkpoint folder, so the passes do not each recompute the
+    input (parsing, de-duplication); this runs a job when called.
     """
     if bucket_ms < 1:
         raise ValueError("bucket_ms must be positive")
     events = (df.where(F.col(user).isNotNull() & F.col(time_ms).isNotNull())
               .withColumn("_bucket", F.floor(F.col(time_ms) / F.lit(bucket_ms))))
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        events = events.checkpoint()
 
     local_w = Window.partitionBy(user, "_bucket").orderBy(time_ms)
     prev = F.lag(time_ms).over(local_w)

@@ -1,13 +1,12 @@
 """Link-based page importance (PageRank with teleport and dangling mass).
 
 Each iteration is one join of the current ranks with the weighted edges on the
-source and one partially aggregated sum on the target; the rank held by pages
-without out-links is a single number computed per iteration and passed to the
-next step as a literal, so every iteration refers to the previous ranks exactly
-once and the plan grows linearly.  Ranks are cached between iterations, and
-lineage is cut every few iterations with a reliable checkpoint into the
-cluster's shared checkpoint folder, so a lost executor recomputes at most those
-few iterations.
+source, one partially aggregated sum on the target, and a one-row sum of the
+rank held by pages without out-links, broadcast to every page.  An iteration
+refers to the previous ranks twice, so lineage (and the plan) is cut every few
+iterations with a reliable checkpoint into the cluster's shared checkpoint
+folder; a lost executor recomputes at most those few iterations.  Convergence is
+tested between consecutive checkpoints.
 """
 
 from __future__ import annotations
@@ -17,14 +16,15 @@ from pyspark.sql import functions as F
 
 
 def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-12, max_iterations: int = 300,
-              checkpoint_every: int = 10) -> DataFrame:
+              tolerance: float = 1e-12, max_iterations: int = 400,
+              checkpoint_every: int = 4) -> DataFrame:
     """Solve ``rank(v) = (1-d)/N + d * (sum over (u,v) of rank(u)/out(u) + D/N)``.
 
     ``nodes`` has a column ``node``; ``edges`` has distinct ``src``/``dst`` pairs
     between nodes.  ``D`` is the total rank of nodes with no out-edges.  Iterates
-    from the uniform vector until the L1 change between two iterations is below
-    ``tolerance``.  Returns ``(node, rank)``.
+    from the uniform vector until the L1 change between two checkpoints
+    (``checkpoint_every`` iterations apart) is below ``tolerance``.  Returns
+    ``(node, rank)``.
     """
     n = nodes.count()
     if n == 0:
@@ -35,27 +35,23 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     weighted = (edges.join(node_info.withColumnRenamed("node", "src"), "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"))).checkpoint()
 
-    def dangling_mass(ranks: DataFrame) -> float:
-        value = ranks.where(F.col("_out") == 0).agg(F.sum("rank")).first()[0]
-        return float(value or 0.0)
-
     ranks = node_info.select("node", "_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    d_mass = dangling_mass(ranks)
+    saved = ranks
     for it in range(1, max_iterations + 1):
+        dangling = ranks.where(F.col("_out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        base = (1.0 - damping) / n + damping * d_mass / n
-        new = (node_info.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", "_out", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank")))
-        last = it % checkpoint_every == 0 or it == max_iterations
-        new = new.checkpoint() if last else new.persist()
-        d_mass = dangling_mass(new)
-        delta = None
-        if last:
-            delta = (new.alias("a").join(ranks.alias("b"), "node")
+        teleport = F.lit((1.0 - damping) / n)
+        ranks = (node_info.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+                 .crossJoin(F.broadcast(dangling))
+                 .select("node", "_out",
+                         (teleport + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n)))
+                         .alias("rank")))
+        if it % checkpoint_every == 0 or it == max_iterations:
+            ranks = ranks.checkpoint()
+            delta = (ranks.alias("a").join(saved.alias("b"), "node")
                      .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
-        ranks.unpersist()
-        ranks = new
-        if delta is not None and delta < tolerance:
-            break
+            saved = ranks
+            if delta is not None and delta < tolerance:
+                break
     return ranks.select("node", "rank")

@@ -2,8 +2,8 @@
 
     python -m lodestar <job> [--master URL] [job options]
 
-Each job reads its raw text inputs, computes on Spark and replaces its output
-folder(s) with tab-separated text.  ``python -m lodestar <job> --help`` lists
+Each job reads its raw text inputs, computes on Spark and writes its output
+folder(s) as tab-separated text; ``--replace`` replaces folders that exist.  ``python -m lodestar <job> --help`` lists
 the inputs and parameters with their defaults.
 """
 
@@ -49,7 +49,8 @@ def parser() -> argparse.ArgumentParser:
         sp = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
         for arg, help_text in inputs:
             sp.add_argument(arg, help=help_text)
-        sp.add_argument("output_path", help="output folder (replaced)")
+        sp.add_argument("output_path", help="output folder")
+        sp.add_argument("--replace", action="store_true", help="replace output folders that exist")
         for key, default in params.items():
             sp.add_argument(f"--{key.replace('_', '-')}", dest=key, type=type(default), default=default,
                             help=f"default {default!r}")

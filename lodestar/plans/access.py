@@ -195,8 +195,8 @@ def host_visit_sessions_tables(spark, root):
 # ---------------------------------------------------------------- command
 
 def run_daily_top_uris(spark: SparkSession, input_path: str, output_path: str,
-                       ordering: str = "num_requests", k: int = 10, offset: str = "shifted") -> None:
-    """Read access-log text (plain or compressed) and replace ``output_path`` with
+                       ordering: str = "num_requests", k: int = 10, offset: str = "shifted", replace: bool = False) -> None:
+    """Read access-log text (plain or compressed) and write to ``output_path``
     one nested-text line per date."""
     report = daily_top_uris(read_access_log(spark, input_path), ordering, k, offset)
-    write_lines(daily_report_lines(report.orderBy("date")), output_path)
+    write_lines(daily_report_lines(report.orderBy("date")), output_path, replace=replace)

@@ -161,17 +161,17 @@ def delay_quantiles_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def run_airline_delay_report(spark: SparkSession, input_path: str, output_path: str,
                              k: int = 20, penalty: float = DEFAULT_PENALTY,
-                             arrival_key: str = "origin") -> None:
+                             arrival_key: str = "origin", replace: bool = False) -> None:
     """Read flights CSV (with header) and write the three outputs as TSV folders
     ``worst_departures``, ``worst_arrivals`` and ``ranked_carriers`` below
-    ``output_path``, replacing them."""
+    ``output_path``."""
     flights = read_csv(spark, input_path, schemas.FLIGHTS, header=True).persist()
     try:
         out = airline_delay_report(flights, k, penalty, arrival_key)
-        write_tsv(out["worst_departures"].orderBy("rank").drop("rank"), f"{output_path}/worst_departures")
-        write_tsv(out["worst_arrivals"].orderBy("rank").drop("rank"), f"{output_path}/worst_arrivals")
+        write_tsv(out["worst_departures"].orderBy("rank").drop("rank"), f"{output_path}/worst_departures", replace=replace)
+        write_tsv(out["worst_arrivals"].orderBy("rank").drop("rank"), f"{output_path}/worst_arrivals", replace=replace)
         write_tsv(out["ranked_carriers"].orderBy(F.col("normalized_arrival_delay").asc(),
                                                  F.col("unique_carrier").asc_nulls_first()),
-                  f"{output_path}/ranked_carriers")
+                  f"{output_path}/ranked_carriers", replace=replace)
     finally:
         flights.unpersist()

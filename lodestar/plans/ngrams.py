@@ -64,15 +64,15 @@ def word_peaks_tables(spark, root):
 
 
 def run_ngram_word_frequencies(spark: SparkSession, input_path: str, output_path: str,
-                               start_year: int = 2004, end_year: int = 9999) -> None:
-    """Read ``word, year, occurrences`` TSV and replace ``dictionary`` (ascending
+                               start_year: int = 2004, end_year: int = 9999, replace: bool = False) -> None:
+    """Read ``word, year, occurrences`` TSV and write ``dictionary`` (ascending
     by frequency, ties by word) and ``stats`` below ``output_path``."""
     ngrams = read_tsv(spark, input_path, schemas.NGRAMS)
     freqs = word_frequencies(ngrams, start_year, end_year).persist()
     try:
-        write_tsv(freqs.orderBy("frequency", "word"), f"{output_path}/dictionary")
+        write_tsv(freqs.orderBy("frequency", "word"), f"{output_path}/dictionary", replace=replace)
         totals = freqs.agg(F.count(F.lit(1)).alias("num_unique_words"),
                            F.sum("occurrences").cast("long").alias("total_num_words"))
-        write_tsv(totals.where(F.col("num_unique_words") > 0), f"{output_path}/stats")
+        write_tsv(totals.where(F.col("num_unique_words") > 0), f"{output_path}/stats", replace=replace)
     finally:
         freqs.unpersist()

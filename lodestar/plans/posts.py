@@ -222,17 +222,17 @@ def top_words_tables(spark, root):
 # ---------------------------------------------------------------- commands
 
 def run_keyword_rate_by_state(spark: SparkSession, input_path: str, output_path: str,
-                              keywords: Sequence[str] = DEFAULT_KEYWORDS, match: str = "token") -> None:
+                              keywords: Sequence[str] = DEFAULT_KEYWORDS, match: str = "token", replace: bool = False) -> None:
     """Read posts JSON lines with the declared 18-field schema and write the
     per-state rates as TSV, descending by percentage (ties by state)."""
     posts = read_json(spark, input_path, schemas.POSTS)
     out = keyword_rate_by_state(posts, keywords, match)
-    write_tsv(out.orderBy(F.col("pct_coffee_tweets").desc_nulls_last(), F.col("us_state").asc()), output_path)
+    write_tsv(out.orderBy(F.col("pct_coffee_tweets").desc_nulls_last(), F.col("us_state").asc()), output_path, replace=replace)
 
 
 def run_sentiment_word_associations(spark: SparkSession, input_path: str, output_path: str,
                                     min_length: int = MIN_WORD_LENGTH,
-                                    min_frequency: float = MIN_FREQUENCY, k: int = 100) -> None:
+                                    min_frequency: float = MIN_FREQUENCY, k: int = 100, replace: bool = False) -> None:
     """Read only the text field of posts JSON lines; write ``positive`` and
     ``negative`` word folders below ``output_path``."""
     posts = read_json(spark, input_path, schemas.POST_TEXT)
@@ -240,6 +240,6 @@ def run_sentiment_word_associations(spark: SparkSession, input_path: str, output
     try:
         for polarity in ("positive", "negative"):
             rows = out.where(F.col("polarity") == polarity).orderBy("rank").drop("polarity", "rank")
-            write_tsv(rows, f"{output_path}/{polarity}")
+            write_tsv(rows, f"{output_path}/{polarity}", replace=replace)
     finally:
         out.unpersist()

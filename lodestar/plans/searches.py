@@ -124,9 +124,9 @@ def distinct_searchers_per_day_tables(spark, root):
 
 # ---------------------------------------------------------------- command
 
-def run_searches_by_age(spark: SparkSession, searches_path: str, users_path: str, output_path: str) -> None:
+def run_searches_by_age(spark: SparkSession, searches_path: str, users_path: str, output_path: str, replace: bool = False) -> None:
     """Read searches and users as positional TSV (plain or compressed) and
-    replace ``output_path`` with the buckets as TSV."""
+    write the buckets as TSV to ``output_path``."""
     searches = read_tsv(spark, searches_path, schemas.SEARCHES)
     users = read_tsv(spark, users_path, schemas.SEARCH_USERS)
-    write_tsv(searches_by_age(searches, users), output_path)
+    write_tsv(searches_by_age(searches, users), output_path, replace=replace)

@@ -67,13 +67,13 @@ def artist_song_stats_tables(spark, root):
     return artist_song_stats(_songs(spark, root))
 
 
-def run_hottest_song_by_decade(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Read the 54-column song TSV and replace ``output_path``, ascending by year."""
+def run_hottest_song_by_decade(spark: SparkSession, input_path: str, output_path: str, replace: bool = False) -> None:
+    """Read the 54-column song TSV and write ``output_path``, ascending by year."""
     songs = read_tsv(spark, input_path, schemas.SONGS)
-    write_tsv(hottest_song_by_decade(songs).orderBy("year", "decade"), output_path)
+    write_tsv(hottest_song_by_decade(songs).orderBy("year", "decade"), output_path, replace=replace)
 
 
-def run_top_density_songs(spark: SparkSession, input_path: str, output_path: str, k: int = 50) -> None:
-    """Read the 54-column song TSV and replace ``output_path`` in rank order."""
+def run_top_density_songs(spark: SparkSession, input_path: str, output_path: str, k: int = 50, replace: bool = False) -> None:
+    """Read the 54-column song TSV and write ``output_path`` in rank order."""
     songs = read_tsv(spark, input_path, schemas.SONGS)
-    write_tsv(top_density_songs(songs, k).orderBy("rank").drop("rank"), output_path)
+    write_tsv(top_density_songs(songs, k).orderBy("rank").drop("rank"), output_path, replace=replace)

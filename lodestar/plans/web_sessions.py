@@ -212,13 +212,13 @@ def user_visit_summary_tables(spark, root):
 
 def run_last_web_action(spark: SparkSession, server_log_path: str, client_events_path: str,
                         id_translation_path: str, output_path: str, tag: str = REQUEST_TAG,
-                        gap_minutes: int = GAP_MINUTES) -> None:
+                        gap_minutes: int = GAP_MINUTES, replace: bool = False) -> None:
     """Read archive lines, client events (JSON lines) and the headerless id CSV,
-    and replace ``output_path`` with each person's last web action as TSV."""
+    and write to ``output_path`` each person's last web action as TSV."""
     log = read_app_log(spark, server_log_path)
     events = read_json(spark, client_events_path, schemas.CLIENT_EVENTS)
     ids = read_csv(spark, id_translation_path, schemas.ID_TRANSLATION, header=False)
     server = server_sessions(request_payloads(log, tag), gap_minutes)
     client = client_sessions(events, gap_minutes)
     pairs = overlapping_sessions(both_session_bounds(server, client), ids)
-    write_tsv(last_web_action(web_session_events(client, pairs)), output_path)
+    write_tsv(last_web_action(web_session_events(client, pairs)), output_path, replace=replace)

@@ -91,23 +91,23 @@ def to_text_lines(df: DataFrame, sep: str = "\t") -> DataFrame:
     return df.select(F.concat_ws(sep, *cells).alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str, compression: str | None = None) -> None:
-    """Replace folder ``path`` with the ``line`` column as text part files."""
-    writer = lines.select("line").write.mode("overwrite")
+def write_lines(lines: DataFrame, path: str, compression: str | None = None,
+                replace: bool = False) -> None:
+    """Write the ``line`` column as text part files into folder ``path``.
+
+    An existing folder is an error unless ``replace`` is set, in which case the
+    caller has asked for it to be replaced.
+    """
+    writer = lines.select("line").write.mode("overwrite" if replace else "errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
 
 
-def write_tsv(df: DataFrame, path: str, compression: str | None = None) -> None:
-    """Replace folder ``path`` with tab-separated rows, unquoted, nulls empty.
+def write_tsv(df: DataFrame, path: str, compression: str | None = None, replace: bool = False) -> None:
+    """Write tab-separated rows, unquoted, nulls empty, into folder ``path``.
 
-    Nested columns are rendered inline (``{(a,1),(b,2)}``).
+    Nested columns are rendered inline (``{(a,1),(b,2)}``).  ``replace`` as in
+    ``write_lines``.
     """
-    write_lines(to_text_lines(df), path, compression)
-
-
-def write_sorted_tsv(df: DataFrame, path: str, *order: Column,
-                     compression: str | None = None) -> None:
-    """``write_tsv`` with rows in a total order across part files."""
-    write_tsv(df.orderBy(*order), path, compression)
+    write_lines(to_text_lines(df), path, compression, replace)

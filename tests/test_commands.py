@@ -65,4 +65,5 @@ def test_tsv_commands(spark, sf_small):
     songs.run_top_density_songs(spark, so, os.path.join(work, "o3"))
     assert len(_read_lines(spark, os.path.join(work, "o3"))) == songs.top_density_songs_tables(spark, sf_small).count()
     assert main(["--master", "local[2]", "hottest_song_by_decade", so, os.path.join(work, "o4")]) == 0
+    assert main(["--master", "local[2]", "hottest_song_by_decade", so, os.path.join(work, "o4"), "--replace"]) == 0
     assert len(_read_lines(spark, os.path.join(work, "o4"))) == songs.hottest_song_by_decade_tables(spark, sf_small).count()

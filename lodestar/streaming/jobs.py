@@ -147,7 +147,8 @@ def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt:
         buckets = [r[0] for r in people.select("bucket").distinct().collect()]
         log = read_log(spark, events_dir).where(F.col("bucket").isin(buckets))
         theirs = log.join(people, ["bucket", "_p"], "left_semi").withColumn("unix_time", F.col("_t") * 1000)
-        s = sessionize(theirs, "_p", "unix_time", gap_minutes * 60_000)
+        # The events were just read back from files, so re-reading is cheap.
+        s = sessionize(theirs, "_p", "unix_time", gap_minutes * 60_000, materialize=False)
         bounds = s.groupBy(F.col("_p").alias("user"), "session_index").agg(
             F.min("unix_time").alias("start_ms"), F.max("unix_time").alias("end_ms"),
             F.count(F.lit(1)).alias("events"))

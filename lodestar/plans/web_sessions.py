@@ -99,11 +99,17 @@ def session_id(user, index) -> F.Column:
     return F.concat(F.col(user), F.lit("/"), F.col(index).cast("string"))
 
 
-def last_web_action(events: DataFrame) -> DataFrame:
-    """Each person's latest event in a matched session (ties: smaller event name)."""
+def last_web_action(events: DataFrame, last_event: str | None = None) -> DataFrame:
+    """Each person's latest event in a matched session (ties: smaller event name).
+
+    With ``last_event`` only people whose latest event has that name are kept,
+    e.g. to list the people whose last action was an error page.
+    """
     e = events.withColumn("session_id", session_id("user_email", "session_index"))
     best = arg_best(e, ["user_email"], [-F.col("unix_time"), F.col("event")],
                     ["iso_time", "event", "unix_time", "session_id"])
+    if last_event is not None:
+        best = best.where(F.col("event") == F.lit(last_event))
     return best.select("iso_time", "user_email", "event", "unix_time", "session_id")
 
 

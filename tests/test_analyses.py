@@ -179,3 +179,12 @@ def test_queries_run_on_odd_rows(spark):
                songs.hottest_song_by_decade_tables, crawl.trending_topics_tables,
                web_sessions.last_web_action_tables, web_sessions.user_visit_summary_tables):
         fn(spark, odd).collect()
+
+
+def test_last_web_action_filter(spark, sf_small):
+    from lodestar.plans import web_sessions
+    events = web_sessions.web_session_events_tables(spark, sf_small)
+    all_rows = web_sessions.last_web_action(events).collect()
+    name = all_rows[0].event
+    only = web_sessions.last_web_action(events, last_event=name).collect()
+    assert sorted(only) == sorted(r for r in all_rows if r.event == name)

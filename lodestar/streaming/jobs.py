@@ -24,7 +24,8 @@ from lodestar.operators.sessions import sessionize
 from lodestar.plans.access import daily_report
 from lodestar.plans.posts import DEFAULT_KEYWORDS
 from lodestar.sources.access_log import parse_access_log
-from lodestar.streaming.tables import latest_group_per_key, latest_per_key, read_log, write_batch
+from lodestar.streaming.tables import (latest_group_per_key, latest_per_key, latest_values, read_log,
+                                      write_batch)
 
 _USER_BUCKETS = 64
 
@@ -62,13 +63,18 @@ def start_daily_top_uris(spark: SparkSession, source: str, state_dir: str, fmt:
     pages_dir, report_dir = f"{state_dir}/pages", f"{state_dir}/report"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("date", F.coalesce("date", F.lit("")))
-        write_batch(batch, pages_dir, batch_id, ["date"])
-        touched = batch.select("date").distinct()
-        log = read_log(spark, pages_dir, "uri string, n bigint, b bigint, date string, batch_id int")
-        pages = latest_per_key(log.join(touched, "date", "left_semi"), ["date", "uri"])
-        report = daily_report(pages, ordering, k)
-        write_batch(report, report_dir, batch_id)
+        # The micro-batch is used twice; keep it instead of re-running it.  One
+        # file per date keeps the log's file count at dates x batches.
+        batch = batch.withColumn("date", F.coalesce("date", F.lit(""))).repartition("date").persist()
+        try:
+            write_batch(batch, pages_dir, batch_id, ["date"])
+            touched = batch.select("date").distinct()
+            log = read_log(spark, pages_dir, "uri string, n bigint, b bigint, date string, batch_id int")
+            pages = latest_values(log.join(touched, "date", "left_semi"), ["date", "uri"], ["n", "b"])
+            report = daily_report(pages, ordering, k)
+            write_batch(report, report_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(counts, state_dir, handle, "daily_top_uris", available_now)
 
@@ -142,8 +148,16 @@ def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt:
     bucket = F.pmod(F.xxhash64("_p"), F.lit(_USER_BUCKETS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("bucket", bucket), events_dir, batch_id, ["bucket"])
-        people = batch.select("_p").distinct().withColumn("bucket", bucket)
+        # The micro-batch is used several times; keep it instead of re-running it.
+        batch = batch.withColumn("bucket", bucket).persist()
+        try:
+            _sessions_of(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _sessions_of(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, events_dir, batch_id, ["bucket"])
+        people = batch.select("bucket", "_p").distinct()
         buckets = [r[0] for r in people.select("bucket").distinct().collect()]
         log = read_log(spark, events_dir).where(F.col("bucket").isin(buckets))
         theirs = log.join(people, ["bucket", "_p"], "left_semi").withColumn("unix_time", F.col("_t") * 1000)

@@ -35,6 +35,12 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return log.join(last, cond, "left_semi").drop(BATCH_COL)
 
 
+def latest_values(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Key and value columns from the latest batch per key, as one aggregate."""
+    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL)).alias("_v")
+    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+
+
 def latest_group_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of the latest batch that wrote each key (a key may own many rows)."""
     w = Window.partitionBy(*keys)

@@ -18,15 +18,23 @@ def read_tsv(spark: SparkSession, paths: str | list[str], schema: str | StructTy
              sep: str = "\t") -> DataFrame:
     """Unquoted delimited text with a positional schema (plain, gzip or bzip2).
 
-    Extra fields are dropped, missing fields and unparsable numbers are null,
-    and empty fields read as null.
+    Every line is one row: fields are split on ``sep`` with no quoting or
+    trimming, extra fields are dropped, missing and empty fields are null, and
+    numbers that do not parse are null.
     """
-    return (spark.read.schema(_as_struct(spark, schema))
-            .option("sep", sep).option("quote", "\u0000").option("escape", "\u0000")
-            .option("header", "false").option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .csv(paths))
+    declared = _as_struct(spark, schema)
+    lines = spark.read.text(paths)
+    parts = F.split(F.col("value"), _literal_pattern(sep), -1)
+    cols = []
+    for i, f in enumerate(declared.fields):
+        raw = F.get(parts, i)
+        raw = F.when(raw != "", raw)
+        cols.append((raw if isinstance(f.dataType, StringType) else raw.try_cast(f.dataType)).alias(f.name))
+    return lines.select(*cols)
+
+
+def _literal_pattern(sep: str) -> str:
+    return "".join("\\" + ch if ch in ".[]{}()*+?^$|\\" else ch for ch in sep)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: str | StructType,

@@ -74,12 +74,37 @@ def split_http(content: bytes):
     return status, body.decode("utf-8", "replace")
 
 
+class _Prefixed(io.RawIOBase):
+    """A readable stream that first returns ``prefix``, then the rest of ``stream``."""
+
+    def __init__(self, prefix: bytes, stream):
+        self._prefix, self._stream = prefix, stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buf) -> int:
+        if self._prefix:
+            n = min(len(buf), len(self._prefix))
+            buf[:n] = self._prefix[:n]
+            self._prefix = self._prefix[n:]
+            return n
+        data = self._stream.read(len(buf))
+        buf[:len(data)] = data
+        return len(data)
+
+
 def iter_records(stream) -> Iterator[tuple]:
     """Yield ``(date, length, type, status_code, ip, url, html)`` per record.
 
-    The version block at the start of a file (``filedesc://`` url) is skipped.
+    Gzipped (one member per record) and plain archives are both read; the
+    version block at the start of a file (``filedesc://`` url) is skipped.
     """
-    reader = io.BufferedReader(gzip.GzipFile(fileobj=stream), buffer_size=1 << 20)
+    head = stream.read(2)
+    source = _Prefixed(head, stream)
+    if head == b"\x1f\x8b":
+        source = gzip.GzipFile(fileobj=source)
+    reader = io.BufferedReader(source, buffer_size=1 << 20)
     while True:
         line = reader.readline()
         if not line:

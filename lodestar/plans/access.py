@@ -168,6 +168,10 @@ def daily_top_uris_by_bytes_tables(spark, root):
     return daily_top_uris(requests_table(spark, root), ordering="num_bytes")
 
 
+def daily_top_uris_utc_tables(spark, root):
+    return daily_top_uris(requests_table(spark, root), offset="utc")
+
+
 def daily_top_uris_text_tables(spark, root):
     return daily_report_lines(daily_top_uris(requests_table(spark, root)))
 

@@ -179,6 +179,10 @@ def keyword_rate_by_state_tables(spark, root):
     return keyword_rate_by_state(_posts(spark, root, "place", "text"))
 
 
+def keyword_rate_by_state_phrase_tables(spark, root):
+    return keyword_rate_by_state(_posts(spark, root, "place", "text"), match="phrase")
+
+
 def post_states_tables(spark, root):
     return post_states(_posts(spark, root, "place"))
 

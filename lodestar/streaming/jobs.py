@@ -149,7 +149,8 @@ def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is used several times; keep it instead of re-running it.
-        batch = batch.withColumn("bucket", bucket).persist()
+        # One file per bucket keeps the log's file count at buckets x batches.
+        batch = batch.withColumn("bucket", bucket).repartition("bucket").persist()
         try:
             _sessions_of(batch, batch_id)
         finally:

@@ -64,8 +64,10 @@ def daily_report(counts: DataFrame, ordering: str = "num_requests", k: int = 10)
     totals = counts.groupBy("date").agg(F.sum("n").alias("num_requests"), F.sum("b").alias("num_bytes"))
     top = top_k_per_group(counts, ["date"], k, order, rank_col="_rank").select(
         "date", "_rank", "uri", F.col("n").alias("num_requests"), F.col("b").alias("num_bytes"))
-    lists = collect_ranked(top, ["date"], "_rank", TOP_URI_FIELDS, "top_uris")
-    return totals.join(lists, "date", "left").select("date", "num_requests", "num_bytes", "top_uris")
+    lists = collect_ranked(top, ["date"], "_rank", TOP_URI_FIELDS, "top_uris").withColumnRenamed("date", "_date")
+    # Null-safe, so the day of time stamps that do not parse keeps its list too.
+    joined = totals.join(lists, totals["date"].eqNullSafe(lists["_date"]), "left")
+    return joined.select("date", "num_requests", "num_bytes", "top_uris")
 
 
 def daily_top_uris(requests: DataFrame, ordering: str = "num_requests", k: int = 10,

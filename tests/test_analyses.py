@@ -188,3 +188,13 @@ def test_last_web_action_filter(spark, sf_small):
     name = all_rows[0].event
     only = web_sessions.last_web_action(events, last_event=name).collect()
     assert sorted(only) == sorted(r for r in all_rows if r.event == name)
+
+
+def test_daily_report_keeps_unparsable_day(spark):
+    # Made-up log lines; the second carries a time stamp that does not parse.
+    lines = ['h - - [01/Jul/2024:10:00:00 +0000] "GET /a.html HTTP/1.0" 200 5',
+             'h - - [not a time] "GET /b.html HTTP/1.0" 200 7']
+    req = access.parse_access_log(spark.createDataFrame([(x,) for x in lines], "line string"))
+    rows = {r.date: r for r in access.daily_top_uris(req).collect()}
+    assert rows["2024-07-01"].top_uris[0].uri == "/a.html"
+    assert rows[None].num_requests == 1 and rows[None].top_uris[0].uri == "/b.html"

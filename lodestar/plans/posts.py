@@ -63,9 +63,12 @@ def keyword_rate_by_state(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KE
 
 
 def keyword_rate_by_day(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """Daily share of distinct posts mentioning a keyword, regardless of place."""
-    one = posts.groupBy("id_str").agg(F.first("created_at").alias("created_at"),
-                                      F.first("text").alias("text"))
+    """Daily share of distinct posts mentioning a keyword, regardless of place.
+
+    Repeated deliveries of a post are identical, so each row is first reduced
+    to its day, text presence and flag; only those small values are shuffled to
+    keep one copy per post, never the text itself.
+    """
     # Day names can only be formatted, not parsed, so check the leading
     # 'EEE ' by pattern and parse the rest.
     created = F.col("created_at")
@@ -74,9 +77,12 @@ def keyword_rate_by_day(posts: DataFrame, keywords: Sequence[str] = DEFAULT_KEYW
                                              F.lit("MMM dd HH:mm:ss Z yyyy")))
     seconds = F.unix_timestamp(ts)
     day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
-    rows = one.select(day.alias("day"), "text", keyword_flag("text", keywords).alias("flag"))
-    agg = rows.where(F.col("day").isNotNull()).groupBy("day").agg(
-        F.count(F.lit(1)).alias("posts"), F.count("text").alias("with_text"),
+    rows = posts.select("id_str", day.alias("day"), F.col("text").isNotNull().cast("int").alias("has_text"),
+                        keyword_flag("text", keywords).alias("flag"))
+    one = rows.groupBy("id_str").agg(F.first("day").alias("day"), F.first("has_text").alias("has_text"),
+                                     F.first("flag").alias("flag"))
+    agg = one.where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("has_text").cast("long").alias("with_text"),
         F.sum("flag").cast("long").alias("keyword_posts"))
     pct = F.when(F.col("with_text") > 0, F.lit(100.0) * F.col("keyword_posts") / F.col("with_text"))
     return agg.select("day", "posts", "with_text", "keyword_posts", pct.alias("pct"))
@@ -92,8 +98,10 @@ def post_words(posts: DataFrame) -> DataFrame:
 def post_sentiment_scores(posts: DataFrame, lists: WordLists = DEFAULT_LISTS,
                           intensify: str = "additive", negation: str = "flip") -> DataFrame:
     """``(id_str, score)`` for every distinct post; null text scores null."""
-    one = posts.groupBy("id_str").agg(F.first("text").alias("text"))
-    return one.select("id_str", sentiment_score(words_from_text("text"), lists, intensify, negation).alias("score"))
+    # Copies of a post are identical: score every row, then keep one score per
+    # post, so only ids and scores are shuffled.
+    scored = posts.select("id_str", sentiment_score(words_from_text("text"), lists, intensify, negation).alias("s"))
+    return scored.groupBy("id_str").agg(F.first("s").alias("score"))
 
 
 def post_word_totals(posts: DataFrame, min_length: int = MIN_WORD_LENGTH) -> DataFrame:

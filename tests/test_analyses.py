@@ -198,3 +198,15 @@ def test_daily_report_keeps_unparsable_day(spark):
     rows = {r.date: r for r in access.daily_top_uris(req).collect()}
     assert rows["2024-07-01"].top_uris[0].uri == "/a.html"
     assert rows[None].num_requests == 1 and rows[None].top_uris[0].uri == "/b.html"
+
+
+def test_post_sentiment_scores_match_model(spark, sf_small):
+    got = {r[0]: r[1] for r in posts.post_sentiment_scores_tables(spark, sf_small).collect()}
+    src = tables.load(spark, sf_small, "posts", "id_str", "text").select(
+        "id_str", posts.words_from_text("text").alias("w")).collect()
+    assert len(got) == len({i for i, _ in src})
+    for i, words in src:
+        if words is None:
+            assert got[i] is None
+        else:
+            assert got[i] == pytest.approx(model_score(words), abs=1e-12)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -129,49 +129,74 @@ def current_keyword_rate(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ client sessions
 
+def merge_sessions(intervals: DataFrame, gap_ms: int) -> DataFrame:
+    """Merge ``(user, start_ms, end_ms, events)`` intervals of each user into sessions.
+
+    Every interval is already internally connected (a session, or a single
+    event), so two of them belong to one session when the later start is at most
+    ``gap_ms`` after the largest end before it.  The window holds one user's
+    sessions, not their events.
+    """
+    w = Window.partitionBy("user").orderBy("start_ms", "end_ms")
+    reach = F.max("end_ms").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.col("start_ms") - reach > F.lit(gap_ms)), 1).otherwise(0)
+    grouped = intervals.withColumn("_open", opens).withColumn(
+        "_group", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return grouped.groupBy("user", "_group").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
+        F.sum("events").cast("long").alias("events")).drop("_group")
+
+
 def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt: str = "parquet",
                           gap_minutes: int = 30, max_files: int = 1,
                           available_now: bool = False) -> StreamingQuery:
     """Keep every identified person's client sessions current.
 
     Repeated deliveries are dropped by streaming de-duplication over all five
-    fields (no watermark, so a late copy is still recognised).  New events are
-    appended to ``events`` (partitioned by a hash bucket of the person), and the
-    sessions of every person seen in the batch are recomputed from all their
-    events and appended to ``sessions``; a person's current sessions are those of
-    the latest batch that touched them.
+    fields (no watermark, so a late copy is still recognised).  A batch's new
+    events are first sessionized among themselves; the resulting intervals are
+    merged with the current sessions of the same people (a late event can
+    extend a session or join two into one; it never splits one), and each
+    touched person's new session set is appended to ``sessions`` (partitioned by
+    a hash bucket of the person).  No event history is re-read: the work per batch grows with
+    the touched people's sessions, not with their events.
     """
     events = _stream(spark, source, schemas.CLIENT_EVENTS, fmt, max_files)
     kept = (events.where(F.contains(F.col("_p"), F.lit("@")) & F.col("_n").isNotNull())
             .dropDuplicates(["_p", "_t", "_n", "referrer", "url"]))
-    events_dir, sessions_dir = f"{state_dir}/events", f"{state_dir}/sessions"
-    bucket = F.pmod(F.xxhash64("_p"), F.lit(_USER_BUCKETS))
+    sessions_dir = f"{state_dir}/sessions"
+    gap_ms = gap_minutes * 60_000
+    bucket = F.pmod(F.xxhash64("user"), F.lit(_USER_BUCKETS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is used several times; keep it instead of re-running it.
-        # One file per bucket keeps the log's file count at buckets x batches.
-        batch = batch.withColumn("bucket", bucket).repartition("bucket").persist()
+        new = sessionize(batch.withColumn("unix_time", F.col("_t") * 1000), "_p", "unix_time", gap_ms,
+                         materialize=False)
+        fresh = (new.groupBy(F.col("_p").alias("user"), "session_index")
+                 .agg(F.min("unix_time").alias("start_ms"), F.max("unix_time").alias("end_ms"),
+                      F.count(F.lit(1)).alias("events"))
+                 .drop("session_index").withColumn("bucket", bucket)).persist()
         try:
-            _sessions_of(batch, batch_id)
+            people = fresh.select("bucket", "user").distinct()
+            intervals = fresh
+            log = read_log(spark, sessions_dir,
+                           "user string, start_ms bigint, end_ms bigint, events bigint, bucket int, batch_id int")
+            if log is not None:
+                buckets = [r[0] for r in people.select("bucket").distinct().collect()]
+                # Only versions of earlier batches: a replayed batch ignores its own partial output.
+                earlier = log.where(F.col("bucket").isin(buckets) & (F.col("batch_id") < F.lit(batch_id)))
+                current = latest_group_per_key(earlier.join(people, ["bucket", "user"], "left_semi"), ["user"])
+                intervals = fresh.unionByName(current.select(*fresh.columns))
+            merged = merge_sessions(intervals, gap_ms).withColumn("bucket", bucket)
+            write_batch(merged.repartition("bucket"), sessions_dir, batch_id, ["bucket"])
         finally:
-            batch.unpersist()
-
-    def _sessions_of(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, events_dir, batch_id, ["bucket"])
-        people = batch.select("bucket", "_p").distinct()
-        buckets = [r[0] for r in people.select("bucket").distinct().collect()]
-        log = read_log(spark, events_dir).where(F.col("bucket").isin(buckets))
-        theirs = log.join(people, ["bucket", "_p"], "left_semi").withColumn("unix_time", F.col("_t") * 1000)
-        # The events were just read back from files, so re-reading is cheap.
-        s = sessionize(theirs, "_p", "unix_time", gap_minutes * 60_000, materialize=False)
-        bounds = s.groupBy(F.col("_p").alias("user"), "session_index").agg(
-            F.min("unix_time").alias("start_ms"), F.max("unix_time").alias("end_ms"),
-            F.count(F.lit(1)).alias("events"))
-        write_batch(bounds, sessions_dir, batch_id)
+            fresh.unpersist()
 
     return _start(kept, state_dir, handle, "client_sessions", available_now, output_mode="append")
 
 
 def current_client_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Each person's latest session set, numbered from 1 in time order."""
     rows = latest_group_per_key(read_log(spark, f"{state_dir}/sessions"), ["user"])
-    return rows.select("user", "session_index", "start_ms", "end_ms", "events")
+    numbered = rows.withColumn("session_index", F.row_number().over(
+        Window.partitionBy("user").orderBy("start_ms")).cast("int"))
+    return numbered.select("user", "session_index", "start_ms", "end_ms", "events")

@@ -41,12 +41,27 @@ def _jobs():
     }
 
 
+# One line per job for the command's help.
+SUMMARIES = {
+    "airline_delay_report": "worst departure and arrival airports, and carriers ranked by arrival delay after airport effects",
+    "keyword_rate_by_state": "share of geotagged US city posts mentioning a keyword, per state",
+    "trending_topics": "fastest-rising paragraph words per month of article date, from web-archive files",
+    "searches_by_age": "searches and average query word length per ten-year age bucket",
+    "ngram_word_frequencies": "case-folded word frequencies over a year range, with dictionary totals",
+    "daily_top_uris": "daily requests and bytes of non-image pages, with each day's top pages",
+    "last_web_action": "each person's last client event in sessions that overlap a server session",
+    "hottest_song_by_decade": "the song with the highest hotness in each decade",
+    "top_density_songs": "songs with the most analysed segments per second",
+    "sentiment_word_associations": "words over-represented in positive and in negative posts",
+}
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="lodestar", description=__doc__.splitlines()[0])
     p.add_argument("--master", default=None, help="Spark master URL (default: from spark-submit)")
     sub = p.add_subparsers(dest="job", required=True)
     for name, (fn, inputs, params) in _jobs().items():
-        sp = sub.add_parser(name, help=(fn.__doc__ or "").strip().splitlines()[0])
+        sp = sub.add_parser(name, help=SUMMARIES[name], description=(fn.__doc__ or "").strip())
         for arg, help_text in inputs:
             sp.add_argument(arg, help=help_text)
         sp.add_argument("output_path", help="output folder")

@@ -81,3 +81,36 @@ def test_client_sessions_stream_restart(spark, sf_small):
     got = jobs.current_client_sessions(spark, state).collect()
     batch = web_sessions.session_bounds_tables(spark, sf_small).where("side = 'client'").drop("side")
     assert _canon(got) == _canon(batch.collect())
+
+
+def _model_bounds(times, gap):
+    out, cur = [], None
+    for t in sorted(times):
+        if cur is None or t - cur[1] > gap:
+            cur = [t, t, 0]
+            out.append(cur)
+        cur[1] = t
+        cur[2] += 1
+    return [tuple(x) for x in out]
+
+
+def test_merge_sessions_equals_sessions_of_all_events(spark):
+    import random
+    rng = random.Random(9)
+    gap = 1_800_000
+    rows, expected = [], []
+    for user in ("a", "b", "c"):
+        t, times = 0, []
+        for _ in range(rng.randint(1, 60)):
+            t += rng.choice([0, 60_000, 1_799_999, 1_800_000, 1_800_001, 5_000_000])
+            times.append(t)
+        first = [x for x in times if rng.random() < 0.5]
+        second = list(times)
+        for x in first:
+            second.remove(x)
+        for part in (first, second):
+            rows += [(user, s, e, n) for s, e, n in _model_bounds(part, gap)]
+        expected += [(user, s, e, n) for s, e, n in _model_bounds(times, gap)]
+    df = spark.createDataFrame(rows, "user string, start_ms long, end_ms long, events long")
+    got = sorted(tuple(r) for r in jobs.merge_sessions(df, gap).select("user", "start_ms", "end_ms", "events").collect())
+    assert got == sorted(expected)

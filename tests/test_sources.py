@@ -103,3 +103,16 @@ def test_read_web_archive(spark):
         ("http://h/bin", "image/png", 404), ("http://h/plain", "text/html", 200)]
     assert rows[0][6] == "<p>café line\nnext</p>" and rows[0][0] == "20240601000001"
     assert rows[2][6] == "<p>hello</p>"
+
+
+def test_existing_output_folder_is_kept_unless_replace(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    folder = os.path.join(_dir(), "out")
+    write_tsv(df, folder)
+    with pytest.raises(AnalysisException):
+        write_tsv(df.selectExpr("'b' AS k", "2 AS v"), folder)
+    assert [r[0] for r in spark.read.text(folder).collect()] == ["a\t1"]
+    write_tsv(df.selectExpr("'b' AS k", "2 AS v"), folder, replace=True)
+    assert [r[0] for r in spark.read.text(folder).collect()] == ["b\t2"]

@@ -24,8 +24,7 @@ from lodestar.operators.sessions import sessionize
 from lodestar.plans.access import daily_report
 from lodestar.plans.posts import DEFAULT_KEYWORDS
 from lodestar.sources.access_log import parse_access_log
-from lodestar.streaming.tables import (latest_group_per_key, latest_per_key, latest_values, read_log,
-                                      write_batch)
+from lodestar.streaming.tables import latest_group_per_key, latest_values, read_log, write_batch
 
 _USER_BUCKETS = 64
 
@@ -81,7 +80,7 @@ def start_daily_top_uris(spark: SparkSession, source: str, state_dir: str, fmt:
 
 def current_daily_top_uris(spark: SparkSession, state_dir: str) -> DataFrame:
     log = read_log(spark, f"{state_dir}/report")
-    rows = latest_per_key(log, ["date"])
+    rows = latest_values(log, ["date"], ["num_requests", "num_bytes", "top_uris"])
     return rows.select(F.when(F.col("date") != "", F.col("date")).alias("date"),
                        "num_requests", "num_bytes", "top_uris")
 
@@ -101,8 +100,7 @@ def start_status_counts(spark: SparkSession, source: str, state_dir: str, fmt: s
 
 
 def current_status_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_per_key(read_log(spark, f"{state_dir}/status_counts"), ["hour", "status"]).select(
-        "hour", "status", "requests", "bytes")
+    return latest_values(read_log(spark, f"{state_dir}/status_counts"), ["hour", "status"], ["requests", "bytes"])
 
 
 # ------------------------------------------------------------ keyword rate
@@ -122,7 +120,8 @@ def start_keyword_rate(spark: SparkSession, source: str, state_dir: str, fmt: st
 
 
 def current_keyword_rate(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = latest_per_key(read_log(spark, f"{state_dir}/keyword_rate"), ["us_state"])
+    rows = latest_values(read_log(spark, f"{state_dir}/keyword_rate"), ["us_state"],
+                         ["num_coffee_tweets", "num_tweets"])
     pct = F.when(F.col("num_tweets") > 0, F.lit(100.0) * F.col("num_coffee_tweets") / F.col("num_tweets"))
     return rows.select("us_state", "num_coffee_tweets", "num_tweets", pct.alias("pct_coffee_tweets"))
 

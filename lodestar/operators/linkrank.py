@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.session import checkpoint_root
+
 
 def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
               tolerance: float = 1e-12, max_iterations: int = 400,
@@ -26,6 +28,7 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     (``checkpoint_every`` iterations apart) is below ``tolerance``.  Returns
     ``(node, rank)``.
     """
+    checkpoint_root(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))

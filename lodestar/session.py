@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,7 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or stage intermediate tables write below this folder, so
     the data survives the loss of any executor.  It is read from the session
-    (``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir`` setting).
+    (``SparkContext.setCheckpointDir`` or the ``spark.checkpoint.dir`` setting).  Only a
+    local session, whose tasks share the machine's folders, may leave it unset; it then
+    gets a temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -43,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lodestar-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "

@@ -15,7 +15,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def load(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
-    """Read table ``name`` below ``root``, optionally keeping only ``columns``."""
+    """Read table ``name`` below ``root``, optionally keeping only ``columns``.
+
+    The tables' times are UTC, so the session is set to render times in UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 

@@ -20,7 +20,8 @@ def _jobs():
     return {
         "airline_delay_report": (flights.run_airline_delay_report, [("input_path", "flights CSV with header")],
                                  {"k": 20, "penalty": 300.0, "arrival_key": "origin"}),
-        "keyword_rate_by_state": (posts.run_keyword_rate_by_state, [("input_path", "posts JSON lines")], {}),
+        "keyword_rate_by_state": (posts.run_keyword_rate_by_state, [("input_path", "posts JSON lines")],
+                                  {"keywords": posts.DEFAULT_KEYWORDS, "match": "token"}),
         "trending_topics": (crawl.run_trending_topics, [("input_paths", "gzipped web-archive files or folder")],
                             {"min_paragraph_words": 10, "min_word_length": 5, "k": 25}),
         "searches_by_age": (searches.run_searches_by_age, [("searches_path", "search log TSV"),
@@ -63,10 +64,15 @@ def parser() -> argparse.ArgumentParser:
     for name, (fn, inputs, params) in _jobs().items():
         sp = sub.add_parser(name, help=SUMMARIES[name], description=(fn.__doc__ or "").strip())
         for arg, help_text in inputs:
-            sp.add_argument(arg, help=help_text)
+            # With one kind of input, all paths before the last are inputs.
+            sp.add_argument(arg, help=help_text, **({"nargs": "+"} if len(inputs) == 1 else {}))
         sp.add_argument("output_path", help="output folder")
         sp.add_argument("--replace", action="store_true", help="replace output folders that exist")
         for key, default in params.items():
+            if isinstance(default, (tuple, list)):
+                sp.add_argument(f"--{key.replace('_', '-')}", dest=key, nargs="+", default=default,
+                                help=f"default {' '.join(default)}")
+                continue
             sp.add_argument(f"--{key.replace('_', '-')}", dest=key, type=type(default), default=default,
                             help=f"default {default!r}")
     return p

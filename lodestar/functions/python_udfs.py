@@ -54,7 +54,7 @@ class TextWords:
         if text is None:
             return
         position = 0
-        for token in text.lower().split():
+        for token in re.split(r"\s+", text.lower(), flags=re.ASCII):
             m = _WORD.match(token)
             if m:
                 position += 1

@@ -44,11 +44,6 @@ def whole_match(c: str | Column, pattern: str) -> Column:
     return col_(c).rlike(rf"\A(?:{pattern})\z")
 
 
-def first_capture(c: str | Column, pattern: str, group: int = 1) -> Column:
-    """Capture ``group`` of the first match, or null when nothing matches."""
-    return F.get(F.regexp_extract_all(col_(c), F.lit(pattern), F.lit(group)), 0)
-
-
 def delimiter_tokens(c: str | Column) -> Column:
     """Split on space, double quote, comma, parentheses and asterisk; drop empties."""
     return F.array_remove(F.split(col_(c), r'[ ",()*]'), "")

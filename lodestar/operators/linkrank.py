@@ -11,6 +11,8 @@ tested between consecutive checkpoints.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +20,15 @@ from lodestar.session import checkpoint_root
 
 
 def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-              tolerance: float = 1e-12, max_iterations: int = 400,
-              checkpoint_every: int = 4) -> DataFrame:
+              tolerance: float = 1e-12, checkpoint_every: int = 4) -> DataFrame:
     """Solve ``rank(v) = (1-d)/N + d * (sum over (u,v) of rank(u)/out(u) + D/N)``.
 
     ``nodes`` has a column ``node``; ``edges`` has distinct ``src``/``dst`` pairs
     between nodes.  ``D`` is the total rank of nodes with no out-edges.  Iterates
     from the uniform vector until the L1 change between two checkpoints
-    (``checkpoint_every`` iterations apart) is below ``tolerance``.  Returns
-    ``(node, rank)``.
+    (``checkpoint_every`` iterations apart) is below ``tolerance``.  An iteration
+    shrinks the change by ``damping``, which bounds their number; ranks that have not
+    settled by then are an error.  Returns ``(node, rank)``.
     """
     checkpoint_root(nodes.sparkSession)
     n = nodes.count()
@@ -40,7 +42,8 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 
     ranks = node_info.select("node", "_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     saved = ranks
-    for it in range(1, max_iterations + 1):
+    most = math.ceil(math.log(tolerance / 4) / math.log(damping)) + 2 * checkpoint_every if damping > 0 else checkpoint_every
+    for it in range(1, most + checkpoint_every):
         dangling = ranks.where(F.col("_out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
@@ -50,11 +53,11 @@ def link_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                  .select("node", "_out",
                          (teleport + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n)))
                          .alias("rank")))
-        if it % checkpoint_every == 0 or it == max_iterations:
+        if it % checkpoint_every == 0:
             ranks = ranks.checkpoint()
             delta = (ranks.alias("a").join(saved.alias("b"), "node")
                      .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
             saved = ranks
             if delta is not None and delta < tolerance:
-                break
-    return ranks.select("node", "rank")
+                return ranks.select("node", "rank")
+    raise ArithmeticError(f"link ranks did not settle within {tolerance} in {most} iterations")

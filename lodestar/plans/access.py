@@ -90,30 +90,38 @@ def utc_requests(requests: DataFrame) -> DataFrame:
             .withColumn("utc_time", utc_text_from_seconds("utc_s")))
 
 
+def utc_dated(requests: DataFrame) -> DataFrame:
+    """Requests whose time parses, with their true UTC date."""
+    return (with_clf_seconds(requests, utc="utc_s").where(F.col("utc_s").isNotNull())
+            .withColumn("date", utc_date_from_seconds("utc_s")))
+
+
 def hourly_requests_by_status(requests: DataFrame) -> DataFrame:
     """Requests and bytes per true UTC hour and status."""
-    r = utc_requests(requests).select(F.substring("utc_time", 1, 13).alias("hour"), "status", "bytes")
-    return r.groupBy("hour", "status").agg(F.count(F.lit(1)).alias("requests"),
-                                           F.sum("bytes").cast("long").alias("bytes"))
+    r = with_clf_seconds(requests, utc="utc_s").where(F.col("utc_s").isNotNull())
+    counts = r.groupBy(F.floor(F.col("utc_s") / 3600).alias("_hour"), "status").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("long").alias("bytes"))
+    return counts.select(F.substring(utc_text_from_seconds(F.col("_hour") * 3600), 1, 13).alias("hour"),
+                         "status", "requests", "bytes")
 
 
 def daily_error_rates(requests: DataFrame) -> DataFrame:
     """Share of requests per true UTC day with status 400 or above."""
-    r = utc_requests(requests).select(F.substring("utc_time", 1, 10).alias("date"), "status")
+    r = utc_dated(requests).select("date", "status")
     agg = r.groupBy("date").agg(F.count(F.lit(1)).alias("requests"),
                                 F.sum(F.when(F.col("status") >= 400, 1).otherwise(0)).cast("long").alias("errors"))
     return agg.withColumn("error_rate", F.col("errors") / F.col("requests"))
 
 
-def distinct_hosts_per_day(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_hosts_per_day(requests: DataFrame, lg_registers: int = 14) -> DataFrame:
     """Exact requests and approximate distinct hosts per true UTC day.
 
-    HyperLogLog++ keeps a fixed-size register array per day and task; with
-    ``rsd=0.01`` the standard error is about 1%.
+    A sketch of at most ``2**lg_registers`` registers is kept per day and task: a few
+    hundred hosts are counted exactly, many with a standard error under 1%.
     """
-    r = utc_requests(requests).select(F.substring("utc_time", 1, 10).alias("date"), "addr")
+    r = utc_dated(requests).select("date", "addr")
     return r.groupBy("date").agg(F.count(F.lit(1)).alias("requests"),
-                                 F.approx_count_distinct("addr", rsd).alias("distinct_hosts"))
+                                 F.hll_sketch_estimate(F.hll_sketch_agg("addr", lg_registers)).alias("distinct_hosts"))
 
 
 def top_hosts_by_traffic(requests: DataFrame, k: int = 20) -> DataFrame:

@@ -76,12 +76,12 @@ def search_sessions(searches: DataFrame, gap_minutes: int = 30) -> DataFrame:
                       "searches", "distinct_queries")
 
 
-def distinct_searchers_per_day(searches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact searches and approximate distinct users per day (HyperLogLog++)."""
+def distinct_searchers_per_day(searches: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Exact searches and approximate distinct users per day (see ``distinct_hosts_per_day``)."""
     t = timed_searches(searches).select(
         F.date_from_unix_date(F.floor(F.col("_s") / 86400).cast("int")).cast("string").alias("date"), "user_id")
     return t.groupBy("date").agg(F.count(F.lit(1)).alias("searches"),
-                                 F.approx_count_distinct("user_id", rsd).alias("users"))
+                                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_registers)).alias("users"))
 
 
 def tsv_roundtrip(spark: SparkSession, searches: DataFrame, folder: str) -> DataFrame:

@@ -29,11 +29,14 @@ def request_payloads(log: DataFrame, tag: str = REQUEST_TAG) -> DataFrame:
     """``(id, user_id, timestamp, controller, action, unix_time)`` per tagged line.
 
     The payload is the message with each tab turned into ``': '`` and the first
-    ``len(tag)`` characters dropped; invalid JSON gives null fields.
+    ``len(tag)`` characters dropped; anything but one valid JSON object gives null
+    fields.
     """
     kept = log.where(F.contains(F.col("message"), F.lit(tag)))
     payload = F.substring(F.replace(F.col("message"), F.lit("\t"), F.lit(": ")), len(tag) + 1, 1 << 30)
-    parsed = kept.select("id", F.from_json(payload, schemas.REQUEST_PAYLOAD).alias("_j"))
+    # As the only element of an array, an object with text after it is not valid.
+    alone = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{schemas.REQUEST_PAYLOAD}>>")
+    parsed = kept.select("id", F.when(F.size(alone) == 1, alone[0]).alias("_j"))
     return parsed.select("id", "_j.user_id", "_j.timestamp", "_j.controller", "_j.action",
                          iso_to_millis("_j.timestamp").alias("unix_time"))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 import io
 import sys
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -98,7 +99,9 @@ def iter_records(stream) -> Iterator[tuple]:
     """Yield ``(date, length, type, status_code, ip, url, html)`` per record.
 
     Gzipped (one member per record) and plain archives are both read; the
-    version block at the start of a file (``filedesc://`` url) is skipped.
+    version block at the start of a file (``filedesc://`` url) is skipped.  Lines
+    that are no record header are passed over until the next one that is, and a
+    file that breaks off or can't be decompressed further ends there.
     """
     head = stream.read(2)
     source = _Prefixed(head, stream)
@@ -106,13 +109,20 @@ def iter_records(stream) -> Iterator[tuple]:
         source = gzip.GzipFile(fileobj=source)
     reader = io.BufferedReader(source, buffer_size=1 << 20)
     while True:
-        line = reader.readline()
-        if not line:
+        try:
+            line = reader.readline()
+            if not line:
+                return
+            url, ip, date, ctype, length = parse_header(line)
+            if length < 0 or "://" not in url:
+                continue
+            content = reader.read(length)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
             return
-        if not line.strip():
+        except ValueError:
             continue
-        url, ip, date, ctype, length = parse_header(line)
-        content = reader.read(length)
+        if len(content) < length:
+            return
         if url.startswith("filedesc://"):
             continue
         status, html = split_http(content)
@@ -145,12 +155,12 @@ def read_web_archive(spark: SparkSession, paths: str | list[str],
 
     ``paths`` may be folders or globs.  Only the file listing is read on the
     driver; the archives are spread over ``partitions`` tasks (default: one per
-    file, up to the session's parallelism).
+    file).  Damaged records are skipped (see ``iter_records``).
     """
     listing = spark.read.format("binaryFile").load(paths).select("path")
     if partitions is None:
-        partitions = max(1, min(listing.count(), spark.sparkContext.defaultParallelism * 4))
-    spread = listing.repartition(partitions, "path")
+        partitions = max(1, listing.count())
+    spread = listing.repartition(partitions)
     return spread.mapInArrow(_decode_paths, WEB_ARCHIVE_RECORD)
 
 

@@ -27,11 +27,22 @@ from lodestar.sources.access_log import parse_access_log
 from lodestar.streaming.tables import latest_group_per_key, latest_values, read_log, write_batch
 
 _USER_BUCKETS = 64
+# Folder name of requests whose time can't be read; an empty name would read back as null.
+_NO_DATE = "none"
 
+# Columns of the result tables.
+_PAGES = "uri string, n bigint, b bigint, date string"
+_REPORT = ("date string, num_requests bigint, num_bytes bigint, "
+           "top_uris array<struct<uri: string, num_requests: bigint, num_bytes: bigint>>")
+_STATUS_COUNTS = "hour string, status int, requests bigint, bytes bigint"
+_KEYWORD_RATE = "us_state string, num_coffee_tweets bigint, num_tweets bigint"
+_SESSIONS = "user string, start_ms bigint, end_ms bigint, events bigint, bucket int"
 
-def _stream(spark: SparkSession, source: str, schema: str, fmt: str, max_files: int) -> DataFrame:
-    return (spark.readStream.format(fmt).schema(schema)
-            .option("maxFilesPerTrigger", max_files).load(source))
+
+def _stream(spark: SparkSession, source: str, schema: str, fmt: str, max_files: int | None) -> DataFrame:
+    """New files below ``source``; all that wait form a batch unless ``max_files`` limits it."""
+    reader = spark.readStream.format(fmt).schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(source)
 
 
 def _start(df: DataFrame, state_dir: str, handler, name: str, available_now: bool,
@@ -45,7 +56,7 @@ def _start(df: DataFrame, state_dir: str, handler, name: str, available_now: boo
 # ------------------------------------------------------------ daily top pages
 
 def start_daily_top_uris(spark: SparkSession, source: str, state_dir: str, fmt: str = "parquet",
-                         ordering: str = "num_requests", k: int = 10, max_files: int = 1,
+                         ordering: str = "num_requests", k: int = 10, max_files: int | None = None,
                          available_now: bool = False) -> StreamingQuery:
     """Keep the daily top-pages report current.
 
@@ -62,13 +73,13 @@ def start_daily_top_uris(spark: SparkSession, source: str, state_dir: str, fmt:
     pages_dir, report_dir = f"{state_dir}/pages", f"{state_dir}/report"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is used twice; keep it instead of re-running it.  One
-        # file per date keeps the log's file count at dates x batches.
-        batch = batch.withColumn("date", F.coalesce("date", F.lit(""))).repartition("date").persist()
+        # The micro-batch is used twice; keep it instead of re-running it.  Rebalancing
+        # gives a small date one file and divides a large one over several tasks.
+        batch = batch.withColumn("date", F.coalesce("date", F.lit(_NO_DATE))).hint("rebalance", "date").persist()
         try:
             write_batch(batch, pages_dir, batch_id, ["date"])
             touched = batch.select("date").distinct()
-            log = read_log(spark, pages_dir, "uri string, n bigint, b bigint, date string, batch_id int")
+            log = read_log(spark, pages_dir, _PAGES)
             pages = latest_values(log.join(touched, "date", "left_semi"), ["date", "uri"], ["n", "b"])
             report = daily_report(pages, ordering, k)
             write_batch(report, report_dir, batch_id)
@@ -79,16 +90,16 @@ def start_daily_top_uris(spark: SparkSession, source: str, state_dir: str, fmt:
 
 
 def current_daily_top_uris(spark: SparkSession, state_dir: str) -> DataFrame:
-    log = read_log(spark, f"{state_dir}/report")
+    log = read_log(spark, f"{state_dir}/report", _REPORT)
     rows = latest_values(log, ["date"], ["num_requests", "num_bytes", "top_uris"])
-    return rows.select(F.when(F.col("date") != "", F.col("date")).alias("date"),
+    return rows.select(F.when(F.col("date") != _NO_DATE, F.col("date")).alias("date"),
                        "num_requests", "num_bytes", "top_uris")
 
 
 # ------------------------------------------------------------ hourly status counts
 
 def start_status_counts(spark: SparkSession, source: str, state_dir: str, fmt: str = "parquet",
-                        max_files: int = 1, available_now: bool = False) -> StreamingQuery:
+                        max_files: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Keep requests and bytes per true UTC hour and status current."""
     lines = _stream(spark, source, "line string", fmt, max_files)
     req = with_clf_seconds(parse_access_log(lines), utc="_s").where(F.col("_s").isNotNull())
@@ -100,13 +111,13 @@ def start_status_counts(spark: SparkSession, source: str, state_dir: str, fmt: s
 
 
 def current_status_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_values(read_log(spark, f"{state_dir}/status_counts"), ["hour", "status"], ["requests", "bytes"])
+    return latest_values(read_log(spark, f"{state_dir}/status_counts", _STATUS_COUNTS), ["hour", "status"], ["requests", "bytes"])
 
 
 # ------------------------------------------------------------ keyword rate
 
 def start_keyword_rate(spark: SparkSession, source: str, state_dir: str, fmt: str = "parquet",
-                       keywords: Sequence[str] = DEFAULT_KEYWORDS, max_files: int = 1,
+                       keywords: Sequence[str] = DEFAULT_KEYWORDS, max_files: int | None = None,
                        available_now: bool = False) -> StreamingQuery:
     """Keep the per-state keyword rate of geotagged US city posts current."""
     posts = _stream(spark, source, schemas.POSTS, fmt, max_files)
@@ -120,7 +131,7 @@ def start_keyword_rate(spark: SparkSession, source: str, state_dir: str, fmt: st
 
 
 def current_keyword_rate(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = latest_values(read_log(spark, f"{state_dir}/keyword_rate"), ["us_state"],
+    rows = latest_values(read_log(spark, f"{state_dir}/keyword_rate", _KEYWORD_RATE), ["us_state"],
                          ["num_coffee_tweets", "num_tweets"])
     pct = F.when(F.col("num_tweets") > 0, F.lit(100.0) * F.col("num_coffee_tweets") / F.col("num_tweets"))
     return rows.select("us_state", "num_coffee_tweets", "num_tweets", pct.alias("pct_coffee_tweets"))
@@ -147,7 +158,7 @@ def merge_sessions(intervals: DataFrame, gap_ms: int) -> DataFrame:
 
 
 def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt: str = "parquet",
-                          gap_minutes: int = 30, max_files: int = 1,
+                          gap_minutes: int = 30, max_files: int | None = None,
                           available_now: bool = False) -> StreamingQuery:
     """Keep every identified person's client sessions current.
 
@@ -176,15 +187,12 @@ def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt:
                  .drop("session_index").withColumn("bucket", bucket)).persist()
         try:
             people = fresh.select("bucket", "user").distinct()
-            intervals = fresh
-            log = read_log(spark, sessions_dir,
-                           "user string, start_ms bigint, end_ms bigint, events bigint, bucket int, batch_id int")
-            if log is not None:
-                buckets = [r[0] for r in people.select("bucket").distinct().collect()]
-                # Only versions of earlier batches: a replayed batch ignores its own partial output.
-                earlier = log.where(F.col("bucket").isin(buckets) & (F.col("batch_id") < F.lit(batch_id)))
-                current = latest_group_per_key(earlier.join(people, ["bucket", "user"], "left_semi"), ["user"])
-                intervals = fresh.unionByName(current.select(*fresh.columns))
+            buckets = [r[0] for r in people.select("bucket").distinct().collect()]
+            # Only versions of earlier batches: a replayed batch ignores its own partial output.
+            earlier = read_log(spark, sessions_dir, _SESSIONS).where(
+                F.col("bucket").isin(buckets) & (F.col("batch_id") < F.lit(batch_id)))
+            current = latest_group_per_key(earlier.join(people, ["bucket", "user"], "left_semi"), ["user"])
+            intervals = fresh.unionByName(current.select(*fresh.columns))
             merged = merge_sessions(intervals, gap_ms).withColumn("bucket", bucket)
             write_batch(merged.repartition("bucket"), sessions_dir, batch_id, ["bucket"])
         finally:
@@ -195,7 +203,7 @@ def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt:
 
 def current_client_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each person's latest session set, numbered from 1 in time order."""
-    rows = latest_group_per_key(read_log(spark, f"{state_dir}/sessions"), ["user"])
+    rows = latest_group_per_key(read_log(spark, f"{state_dir}/sessions", _SESSIONS), ["user"])
     numbered = rows.withColumn("session_index", F.row_number().over(
         Window.partitionBy("user").orderBy("start_ms")).cast("int"))
     return numbered.select("user", "session_index", "start_ms", "end_ms", "events")

@@ -19,20 +19,15 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequenc
      .partitionBy(*partition_by, BATCH_COL).parquet(folder))
 
 
-def read_log(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame | None:
-    """The whole update log, or None when nothing was written yet."""
+def read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The whole update log with its batch ids; empty when nothing was written yet."""
+    schema = f"{schema}, {BATCH_COL} int"
     try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(folder)
-    except AnalysisException:
-        return None
-
-
-def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of the latest batch per key (each batch holds a key at most once)."""
-    last = log.groupBy(*keys).agg(F.max(BATCH_COL).alias("_last"))
-    cond = [log[k].eqNullSafe(last[k]) for k in keys] + [log[BATCH_COL] == last["_last"]]
-    return log.join(last, cond, "left_semi").drop(BATCH_COL)
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def latest_values(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -29,9 +29,11 @@ _LETTERS, _NUMBERS, _BLANKS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff",
 _LATIN_PATTERN = (f"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_BLANKS}{_LETTERS}{_NUMBERS}]+"
                   f"|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
 _BITS = [1 << i for i in range(4096)]
-# Encoded pieces that a worker remembers, and the longest piece worth it.
-_REMEMBERED = 1_000_000
+# Encoded pieces in each of the two generations that a worker remembers, and the longest piece worth it.
+_REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 64
+# Texts worked on at a time: what lies between them and their result is several times their size.
+_TEXTS = 256
 
 
 class Encoder(dict):
@@ -39,24 +41,36 @@ class Encoder(dict):
 
     def __init__(self, rank_file: bytes, split_pattern: str = SPLIT_PATTERN):
         super().__init__()
+        self._older: dict[str, bytes] = {}
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        tokens = [by_rank.get(rank, b"") for rank in range(max(by_rank, default=-1) + 1)]
+        self.ends = np.cumsum([0] + [len(t) for t in tokens])
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._split = regex.compile(split_pattern).findall
         self._split_latin = re.compile(_LATIN_PATTERN).findall if split_pattern == SPLIT_PATTERN else self._split
         self._words = [0] * ((max(self.ranks.values(), default=0) >> 8) + 1)
         self._buckets: dict[int, list[int]] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        rank = self.ranks.get(data)
-        ids = array("i", self.merge(data) if rank is None else [rank]).tobytes()
+        """Encode a piece not met lately; when a generation is full, pieces in use pass to the next."""
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._encode_piece(piece)
         if len(piece) <= _LONGEST_REMEMBERED:
             if len(self) >= _REMEMBERED:
+                self._older = {}
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
 
+    def _encode_piece(self, piece: str) -> bytes:
+        data = piece.encode()
+        rank = self.ranks.get(data)
+        return array("i", self.merge(data) if rank is None else [rank]).tobytes()
+
     def merge(self, data: bytes) -> list[int]:
         """Token ids of one piece: the pair of lowest rank merges first, the leftmost of equals."""
         rank_of, words, buckets = self.ranks.get, self._words, self._buckets
@@ -117,6 +131,13 @@ class Encoder(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
 
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all tokens, one after the other, and where each token's end."""
+        begins = self.ends[ids]
+        lengths = self.ends[ids + 1] - begins
+        ends = np.cumsum(lengths)
+        return self.bytes[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)], ends
+
 
 @lru_cache(maxsize=2)
 def _encoder(rank_file: bytes, split_pattern: str) -> Encoder:
@@ -124,6 +145,12 @@ def _encoder(rank_file: bytes, split_pattern: str) -> Encoder:
     return Encoder(rank_file, split_pattern)
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _TEXTS):
+            yield batch.slice(first, _TEXTS)
+
+
 def encode_texts(documents: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text",
                  split_pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of each whole text: ``id`` and ``tokens`` (array of int), one row per input row.
@@ -136,7 +163,7 @@ def encode_texts(documents: DataFrame, rank_file: bytes, id_col: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, split_pattern)
-        for batch in batches:
+        for batch in _few(batches):
             ids = [encoder.encode(text) if text else b"" for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -155,14 +182,14 @@ def decode_tokens(tokenized: DataFrame, rank_file: bytes) -> DataFrame:
     shared = tokenized.sparkSession.sparkContext.broadcast(rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _encoder(shared.value, SPLIT_PATTERN).tokens
-        for batch in batches:
+        encoder = _encoder(shared.value, SPLIT_PATTERN)
+        for batch in _few(batches):
             column = batch.column(1)
-            flat = column.flatten().to_pylist()
-            ends = np.cumsum(np.concatenate(([0], np.nan_to_num(
-                column.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))))
-            texts = [b"".join(map(tokens.__getitem__, flat[a:b])) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), column, pa.array(texts, pa.binary())],
+            data, ends = encoder.decode(column.flatten().to_numpy())
+            texts = np.cumsum(np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
+            bounds = np.concatenate(([0], ends))[np.concatenate(([0], texts))].astype(np.int32)
+            decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), column, decoded],
                                              ["id", "tokens", "decoded"])
 
     rows = tokenized.select("id", "tokens")

@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.llm.word_hashing import few_texts
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same cuts for texts whose characters all lie in Latin-1, as a pattern that runs faster.
@@ -30,10 +32,8 @@ _LATIN_PATTERN = (f"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_B
                   f"|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
 _BITS = [1 << i for i in range(4096)]
 # Encoded pieces in each of the two generations that a worker remembers, and the longest piece worth it.
-_REMEMBERED = 600_000
+_REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 64
-# Texts worked on at a time: what lies between them and their result is several times their size.
-_TEXTS = 256
 
 
 class Encoder(dict):
@@ -145,12 +145,6 @@ def _encoder(rank_file: bytes, split_pattern: str) -> Encoder:
     return Encoder(rank_file, split_pattern)
 
 
-def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _TEXTS):
-            yield batch.slice(first, _TEXTS)
-
-
 def encode_texts(documents: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text",
                  split_pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of each whole text: ``id`` and ``tokens`` (array of int), one row per input row.
@@ -163,7 +157,7 @@ def encode_texts(documents: DataFrame, rank_file: bytes, id_col: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, split_pattern)
-        for batch in _few(batches):
+        for batch in few_texts(batches):
             ids = [encoder.encode(text) if text else b"" for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0] + [len(x) // 4 for x in ids]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -183,7 +177,7 @@ def decode_tokens(tokenized: DataFrame, rank_file: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, SPLIT_PATTERN)
-        for batch in _few(batches):
+        for batch in few_texts(batches):
             column = batch.column(1)
             data, ends = encoder.decode(column.flatten().to_numpy())
             texts = np.cumsum(np.nan_to_num(column.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))

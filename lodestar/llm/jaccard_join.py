@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.components import connected_components
 from lodestar.llm.partitions import prime_parts
-from lodestar.llm.word_hashing import mix, window_hashes, within_text, word_hashes
+from lodestar.llm.word_hashing import few_texts, mix, window_hashes, within_text, word_hashes
 from lodestar.session import checkpoint_root
 
 # Members of one block of a large group; two blocks are compared in one task.
@@ -74,7 +74,7 @@ def _signatures(width: int, bands: int, rows: int):
     factors = draws.integers(0, 2**32, bands * rows, dtype=np.uint32) | np.uint32(1)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_texts(batches):
             shingles, bounds, high, low = _shingles(batch.column(1), width)
             values = (shingles >> np.uint64(32)).astype(np.uint32)
             full = np.flatnonzero(np.diff(bounds))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.word_hashing import column_bytes
+from lodestar.llm.word_hashing import column_bytes, few_texts
 from lodestar.session import checkpoint_root
 
 _CODES = 1 << 14
@@ -56,7 +56,7 @@ def train_languages(labelled: DataFrame, most_rows: int = 20_000) -> tuple[list[
     share = most_rows / max(most_rows, rows.select("id").count())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_texts(batches):
             codes, bounds = _trigrams(batch.column(1))
             names, which = np.unique(batch.column(0).to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
             n = np.bincount(np.repeat(which, np.diff(bounds)) * _CODES + codes, minlength=len(names) * _CODES)
@@ -91,7 +91,7 @@ def identify_languages(texts: DataFrame, languages: list[str], likelihoods: np.n
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in few_texts(batches):
             codes, bounds = _trigrams(batch.column(3))
             sums = np.zeros((len(batch), table.shape[1]))
             full = np.flatnonzero(np.diff(bounds))

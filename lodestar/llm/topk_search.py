@@ -16,49 +16,52 @@ from pyspark.sql import functions as F
 
 from lodestar.llm.vector_blocks import Best, search_in_blocks
 
-# Rows and queries of one dense array of scores.
-_TILE_ROWS, _TILE_QUERIES = 1024, 512
+# Queries and rows of one dense array of scores, small enough for a processor's cache.
+_TILE_QUERIES, _TILE_ROWS = 64, 2048
 # Weights up to this size leave 64-bit scores room for 2^16 terms.
 LARGEST_WEIGHT = 2**23
 
 
-def _accumulate(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Scores of all rows (down) for all queries (across)."""
-    bound = int((np.abs(rows).max(axis=0) * np.abs(queries).max(axis=0)).sum())
+def _accumulate(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Scores of all rows (across) for all queries (down); both are given with a term in each line."""
+    bound = int((np.abs(rows).max(axis=1) * np.abs(queries).max(axis=1)).sum())
     kind = np.int32 if bound < 2**31 else np.int64
     rows, queries = rows.astype(kind), queries.astype(kind)
-    scores = np.zeros((len(rows), len(queries)), kind)
-    for term in range(rows.shape[1]):
-        posting, asking = np.flatnonzero(rows[:, term]), np.flatnonzero(queries[:, term])
-        if len(asking) == len(queries):
-            scores[posting] += np.multiply.outer(rows[posting, term], queries[:, term])
-        elif len(asking):
-            scores[np.ix_(posting, asking)] += np.multiply.outer(rows[posting, term], queries[asking, term])
+    scores = np.zeros((queries.shape[1], rows.shape[1]), kind)
+    added = np.empty_like(scores)
+    for weights, asked in zip(rows, queries):
+        posting = np.flatnonzero(weights)
+        if 2 * len(posting) > len(weights):  # most rows have the term: their weights are added as they lie
+            scores += np.multiply.outer(asked, weights, out=added)
+        elif len(posting):
+            asking = np.flatnonzero(asked)
+            scores[np.ix_(asking, posting)] += np.multiply.outer(asked[asking], weights[posting])
     return scores
 
 
 def _searcher(k: int, scale: float):
     def searcher(query_ids: np.ndarray, queries: np.ndarray):
-        queries = np.floor(queries * scale).astype(np.int64)
+        queries = np.floor(queries * scale).astype(np.int64).T
 
         def search(batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> Best:
-            best = Best(len(queries), k, np.int64)
+            best = Best(len(query_ids), k, np.int64)
             for ids, rows in batches:
-                rows = np.floor(rows * scale).astype(np.int64)
-                wanted = np.pad(queries, ((0, 0), (0, rows.shape[1] - queries.shape[1])))
-                for low in range(0, len(rows), _TILE_ROWS):
-                    own = ids[low:low + _TILE_ROWS]
-                    for first in range(0, len(queries), _TILE_QUERIES):
+                rows = np.floor(rows * scale).astype(np.int64).T
+                wanted = np.pad(queries, ((0, len(rows) - len(queries)), (0, 0)))
+                for low in range(0, len(ids), _TILE_ROWS):
+                    own, found = ids[low:low + _TILE_ROWS], []
+                    for first in range(0, len(query_ids), _TILE_QUERIES):
                         block = slice(first, first + _TILE_QUERIES)
-                        scores = _accumulate(rows[low:low + _TILE_ROWS], wanted[block])
+                        scores = _accumulate(wanted[:, block], rows[:, low:low + _TILE_ROWS])
                         least = best.least[block]
                         if len(own) > k + 1:  # one more, as the query's own row may be among them
                             at = len(own) - k - 1
-                            least = np.maximum(least, np.partition(scores, at, axis=0)[at])
-                        row, query = np.nonzero(scores >= least)
+                            least = np.maximum(least, np.partition(scores, at, axis=1)[:, at])
+                        query, row = np.nonzero(scores >= least[:, None])
                         other = own[row] != query_ids[block][query]
-                        row, query = row[other], query[other]
-                        best.add(query + first, own[row], scores[row, query].astype(np.int64))
+                        query, row = query[other], row[other]
+                        found.append((query + first, own[row], scores[query, row].astype(np.int64)))
+                    best.add(*(np.concatenate(x) for x in zip(*found)))
             return best
         return search
     return searcher

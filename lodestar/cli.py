@@ -38,7 +38,17 @@ def _jobs():
         "hottest_song_by_decade": (songs.run_hottest_song_by_decade, [("input_path", "54-column song TSV")], {}),
         "top_density_songs": (songs.run_top_density_songs, [("input_path", "54-column song TSV")], {"k": 50}),
         "sentiment_word_associations": (posts.run_sentiment_word_associations, [("input_path", "posts JSON lines")],
-                                        {"min_length": 5, "min_frequency": 1.25e-6, "k": 100}),
+                                        {"min_length": 5, "min_frequency": 1.25e-6, "k": 100,
+                                         "positive": posts.DEFAULT_LISTS.positive, "negative": posts.DEFAULT_LISTS.negative,
+                                         "intensifiers": posts.DEFAULT_LISTS.intensifiers,
+                                         "negations": posts.DEFAULT_LISTS.negations,
+                                         "intensify": "additive", "negation": "flip"}),
+        "search_refinements": (searches.run_search_refinements, [("input_path", "search log TSV")],
+                               {"k": 10, "gap_minutes": 30}),
+        "web_conversion_funnel": (web_sessions.run_web_conversion_funnel, [("input_path", "client events JSON lines")],
+                                  {"steps": web_sessions.FUNNEL, "window_days": 7}),
+        "page_keywords": (crawl.run_page_keywords, [("input_paths", "gzipped web-archive files or folder")],
+                          {"k": 10, "min_paragraph_words": 10, "min_word_length": 5}),
     }
 
 
@@ -54,6 +64,9 @@ SUMMARIES = {
     "hottest_song_by_decade": "the song with the highest hotness in each decade",
     "top_density_songs": "songs with the most analysed segments per second",
     "sentiment_word_associations": "words over-represented in positive and in negative posts",
+    "search_refinements": "what users search for next in the same session, per query",
+    "web_conversion_funnel": "people who get from a first page view to each later step, by day of entry",
+    "page_keywords": "the words that best set each crawled page apart from the others",
 }
 
 

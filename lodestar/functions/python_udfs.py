@@ -4,7 +4,7 @@ The built-in expressions elsewhere in the package cover every analysis; these
 show how to plug in your own Python logic when no built-in fits, using Arrow
 batches so rows are never handed over one at a time:
 
-* scalar: ``null_propagating_udf`` wraps a plain function of non-null values;
+* scalar: ``null_propagating_udf`` wraps a plain function of one or more non-null values;
 * grouped aggregate: ``pooled_word_length`` reduces a group's queries to one value;
 * table function: ``TextWords`` turns one text into rows of positioned words.
 
@@ -18,19 +18,16 @@ import re
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import pandas_udf, udf, udtf
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructField, StructType
 
 
 def null_propagating_udf(fn: Callable, return_type: DataType | str):
-    """A vectorized scalar UDF that applies ``fn`` to non-null values and keeps
-    nulls as nulls."""
+    """A UDF that gives ``fn`` of one or more row values, transferred in Arrow batches.
 
-    @pandas_udf(return_type)
-    def wrapped(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v)) else fn(v))
-
-    return wrapped
+    If any of the values is null the result is null, without a call of ``fn``.
+    """
+    return udf(lambda *values: None if any(v is None for v in values) else fn(*values), return_type, useArrow=True)
 
 
 @pandas_udf(DoubleType())

@@ -10,6 +10,8 @@ partial aggregation, so a hot group never has to be sorted in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,12 +61,22 @@ def arg_best(df: DataFrame, group: Sequence[str], sort_key: Sequence[Column],
 
 
 def enumerate_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                       out: str = "i") -> DataFrame:
+                       out: str = "i", bucket: Column | None = None) -> DataFrame:
     """Zero-based position of every row within its group in ``order``.
 
-    This numbers every row, so one group's rows meet in one task; to pick the
-    first or last row of each group prefer ``arg_best``, which aggregates
-    partially.
+    Without ``bucket`` one group's rows meet in one task.  For groups that may be large, give a
+    number that never falls along ``order``, such as the hour of a time: rows are then numbered
+    within their bucket, and shifted by the sizes of the group's earlier buckets.  To pick the
+    first or last row of each group prefer ``arg_best``, which aggregates partially.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(out, F.row_number().over(w) - 1)
+    if bucket is None:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1)
+    keys = [*group, "_bucket"]
+    placed = df.withColumn("_bucket", bucket)
+    placed = placed.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(key).alias(f"_key{i}") for i, key in enumerate(keys)],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    same = reduce(and_, [F.col(key).eqNullSafe(F.col(f"_key{i}")) for i, key in enumerate(keys)])
+    return placed.join(shifts, same).withColumn(out, F.col("_shift") + F.col("_place")).select(*df.columns, out)

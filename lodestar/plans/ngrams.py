@@ -3,12 +3,15 @@ each word's peak year."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar import schemas, tables
 from lodestar.functions.text import whole_match
 from lodestar.operators.ranking import arg_best
+from lodestar.operators.user_functions import rows_per_group
 from lodestar.operators.words import with_share
 from lodestar.sources.text import read_tsv, write_tsv
 
@@ -51,6 +54,26 @@ def word_peaks(ngrams: DataFrame) -> DataFrame:
                                            F.col("_n").alias("peak_occurrences"), "first_year", "last_year")
 
 
+def unbroken_years(rows: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """First year, last year and sum of each run of consecutive years in ``(year, count)`` rows by year."""
+    run = None
+    for year, count in rows:
+        if run and year <= run[1] + 1:
+            run = run[0], year, run[2] + count
+        else:
+            if run:
+                yield run
+            run = year, year, count
+    if run:
+        yield run
+
+
+def word_periods(ngrams: DataFrame) -> DataFrame:
+    """``(word, first_year, last_year, occurrences)``: the periods in which each case-folded word was in use."""
+    return rows_per_group(_letters_only(ngrams).select("word", "year", "occurrences"), ["word"], unbroken_years,
+                          "first_year int, last_year int, occurrences long", ["year"])
+
+
 def word_frequencies_tables(spark, root):
     return word_frequencies(tables.load(spark, root, "ngrams", "word", "year", "occurrences"))
 
@@ -63,6 +86,10 @@ def word_peaks_tables(spark, root):
     return word_peaks(tables.load(spark, root, "ngrams", "word", "year", "occurrences"))
 
 
+def word_periods_tables(spark, root):
+    return word_periods(tables.load(spark, root, "ngrams", "word", "year", "occurrences"))
+
+
 def run_ngram_word_frequencies(spark: SparkSession, input_path: str, output_path: str,
                                start_year: int = 2004, end_year: int = 9999, replace: bool = False) -> None:
     """Read ``word, year, occurrences`` TSV and write ``dictionary`` (ascending

@@ -223,6 +223,11 @@ def relative_word_frequencies_tables(spark, root):
     return keyword_relative_frequencies(_posts(spark, root, "text"))
 
 
+def sentiment_magnitudes_tables(spark, root):
+    """Sentiment scores for which an intensifier strengthens a negative word too."""
+    return post_sentiment_scores(_posts(spark, root, "id_str", "text"), intensify="magnitude")
+
+
 def sentiment_word_associations_tables(spark, root):
     return sentiment_word_associations(_posts(spark, root, "text"))
 
@@ -244,11 +249,17 @@ def run_keyword_rate_by_state(spark: SparkSession, input_path: str, output_path:
 
 def run_sentiment_word_associations(spark: SparkSession, input_path: str, output_path: str,
                                     min_length: int = MIN_WORD_LENGTH,
-                                    min_frequency: float = MIN_FREQUENCY, k: int = 100, replace: bool = False) -> None:
-    """Read only the text field of posts JSON lines; write ``positive`` and
-    ``negative`` word folders below ``output_path``."""
+                                    min_frequency: float = MIN_FREQUENCY, k: int = 100,
+                                    positive: Sequence[str] = DEFAULT_LISTS.positive,
+                                    negative: Sequence[str] = DEFAULT_LISTS.negative,
+                                    intensifiers: Sequence[str] = DEFAULT_LISTS.intensifiers,
+                                    negations: Sequence[str] = DEFAULT_LISTS.negations,
+                                    intensify: str = "additive", negation: str = "flip", replace: bool = False) -> None:
+    """Read only the text field of posts JSON lines, score it by the given word
+    lists and write ``positive`` and ``negative`` word folders below ``output_path``."""
     posts = read_json(spark, input_path, schemas.POST_TEXT)
-    out = sentiment_word_associations(posts, min_length=min_length, min_frequency=min_frequency, k=k).persist()
+    lists = WordLists(tuple(positive), tuple(negative), tuple(intensifiers), tuple(negations))
+    out = sentiment_word_associations(posts, lists, min_length, min_frequency, k, intensify, negation).persist()
     try:
         for polarity in ("positive", "negative"):
             rows = out.where(F.col("polarity") == polarity).orderBy("rank").drop("polarity", "rank")

@@ -1,5 +1,5 @@
 """Search-engine logs: searches and word length by age, per-user statistics,
-top terms, search sessions and distinct searchers per day.
+top terms, search sessions, related searches and distinct searchers per day.
 
 Searches are reduced per user before they meet the user table, so an automated
 user with a large share of all searches is pre-aggregated in every task rather
@@ -8,15 +8,19 @@ than concentrated in one join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import deque
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar import schemas, tables
 from lodestar.functions.labels import age_bucket, split_words_stats
 from lodestar.functions.text import whitespace_tokens
 from lodestar.functions.time import compact_search_time_seconds, utc_text_from_seconds
-from lodestar.operators.ranking import top_k
-from lodestar.operators.sessions import sessionize
+from lodestar.operators.ranking import top_k, top_k_per_group
+from lodestar.operators.sessions import DEFAULT_BUCKET_MS, sessionize
+from lodestar.operators.user_functions import value_per_group
 from lodestar.sources.text import read_tsv, write_tsv
 
 
@@ -76,6 +80,51 @@ def search_sessions(searches: DataFrame, gap_minutes: int = 30) -> DataFrame:
                       "searches", "distinct_queries")
 
 
+def search_refinements(searches: DataFrame, k: int = 10, gap_minutes: int = 30) -> DataFrame:
+    """For each query the ``k`` queries that most users went on to in the same session.
+
+    Queries are compared in lower case with single spaces; null and blank ones are passed over.
+    Each pair of different queries in a row is a step, ``times`` counts steps and ``users`` who took
+    them.  Ranked by users, then times, then text.
+    """
+    text = F.trim(F.regexp_replace(F.lower("query"), r"[ \t\n\x0B\f\r]+", " "))
+    timed = timed_searches(searches).where(F.col("user_id").isNotNull()).select(
+        "user_id", text.alias("query"), (F.col("_s") * 1000).alias("_ms"))
+    said = sessionize(timed, "user_id", "_ms", gap_minutes * 60 * 1000).where(F.col("query") != "").withColumn(
+        "_bucket", F.floor(F.col("_ms") / DEFAULT_BUCKET_MS))
+    # A session that never pauses may be very long, so it is cut by time: steps within a piece, and
+    # steps from the last query of a piece to the first of the next.
+    piece = ["user_id", "session_index", "_bucket"]
+    within = said.select("user_id", "query", F.lead("query").over(
+        Window.partitionBy(*piece).orderBy("_ms", "query")).alias("next_query"))
+    ends = said.groupBy(*piece).agg(F.min(F.struct("_ms", "query")).alias("_first"),
+                                    F.max(F.struct("_ms", "query")).alias("_last"))
+    between = ends.select("user_id", F.col("_last.query").alias("query"), F.lead("_first.query").over(
+        Window.partitionBy("user_id", "session_index").orderBy("_bucket")).alias("next_query"))
+    steps = within.unionByName(between).where(F.col("query") != F.col("next_query"))
+    per_user = steps.groupBy("query", "next_query", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = per_user.groupBy("query", "next_query").agg(F.sum("_n").alias("times"), F.count(F.lit(1)).alias("users"))
+    ranked = top_k_per_group(counts, ["query"], k, [F.col("users").desc(), F.col("times").desc(), F.col("next_query")])
+    return ranked.select("query", F.col("rank").cast("int"), "next_query", "times", "users")
+
+
+def most_in_span(rows: Iterator[tuple[int]], span: int = 600) -> int:
+    """The largest number of ascending times that lie within ``span`` of each other, its end excluded."""
+    recent, most = deque(), 0
+    for (time,) in rows:
+        recent.append(time)
+        while recent[0] <= time - span:
+            recent.popleft()
+        most = max(most, len(recent))
+    return most
+
+
+def peak_searches(searches: DataFrame) -> DataFrame:
+    """``(user_id, peak_searches)``: searches in each user's busiest ten minutes, which exposes robots."""
+    timed = timed_searches(searches).where(F.col("user_id").isNotNull()).select("user_id", "_s")
+    return value_per_group(timed, ["user_id"], most_in_span, "peak_searches long", ["_s"])
+
+
 def distinct_searchers_per_day(searches: DataFrame, lg_registers: int = 14) -> DataFrame:
     """Exact searches and approximate distinct users per day (see ``distinct_hosts_per_day``)."""
     t = timed_searches(searches).select(
@@ -113,6 +162,14 @@ def search_sessions_tables(spark, root):
     return search_sessions(_searches(spark, root))
 
 
+def search_refinements_tables(spark, root):
+    return search_refinements(_searches(spark, root))
+
+
+def peak_searches_tables(spark, root):
+    return peak_searches(_searches(spark, root))
+
+
 def tsv_roundtrip_tables(spark, root):
     from lodestar.session import scratch_path
     return tsv_roundtrip(spark, _searches(spark, root), scratch_path(spark, "searches-tsv"))
@@ -130,3 +187,11 @@ def run_searches_by_age(spark: SparkSession, searches_path: str, users_path: str
     searches = read_tsv(spark, searches_path, schemas.SEARCHES)
     users = read_tsv(spark, users_path, schemas.SEARCH_USERS)
     write_tsv(searches_by_age(searches, users), output_path, replace=replace)
+
+
+def run_search_refinements(spark: SparkSession, input_path, output_path: str, k: int = 10,
+                           gap_minutes: int = 30, replace: bool = False) -> None:
+    """Read a search log as positional TSV and write each query's follow-up queries
+    as TSV to ``output_path``."""
+    found = search_refinements(read_tsv(spark, input_path, schemas.SEARCHES), k, gap_minutes)
+    write_tsv(found, output_path, replace=replace)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar import schemas, tables
 from lodestar.functions.labels import comma_item_count, decade_label
+from lodestar.functions.python_udfs import null_propagating_udf
 from lodestar.operators.ranking import arg_best, top_k
 from lodestar.sources.text import read_tsv, write_tsv
 
@@ -44,6 +48,27 @@ def artist_song_stats(songs: DataFrame) -> DataFrame:
         F.min(known).alias("first_year"), F.max(known).alias("last_year"))
 
 
+_DECIMAL = re.compile(r" *[0-9]+(\.[0-9]+)? *")
+
+
+def unevenness(starts: str) -> float | None:
+    """Longest gap between neighbouring start times over the mean gap: 1 for a steady beat.
+
+    ``starts`` is a comma-separated list in any order; items that are not plain decimal numbers
+    are ignored.  None when fewer than two times are left or all are equal.
+    """
+    times = sorted(float(item) for item in starts.split(",") if _DECIMAL.fullmatch(item))
+    if len(times) < 2 or times[0] == times[-1]:
+        return None
+    longest = max(after - before for before, after in pairwise(times))
+    return max(1.0, longest * (len(times) - 1) / (times[-1] - times[0]))
+
+
+def beat_unevenness(songs: DataFrame) -> DataFrame:
+    """``(track_id, unevenness)``: how unevenly each song's beats are spaced."""
+    return songs.select("track_id", null_propagating_udf(unevenness, "double")("beats_start").alias("unevenness"))
+
+
 _COLS = ("track_id", "artist_name", "title", "year", "song_hotness", "duration", "segments_start", "tempo")
 
 
@@ -67,6 +92,10 @@ def artist_song_stats_tables(spark, root):
     return artist_song_stats(_songs(spark, root))
 
 
+def beat_unevenness_tables(spark, root):
+    return beat_unevenness(tables.load(spark, root, "songs", "track_id", "beats_start"))
+
+
 def run_hottest_song_by_decade(spark: SparkSession, input_path: str, output_path: str, replace: bool = False) -> None:
     """Read the 54-column song TSV and write ``output_path``, ascending by year."""
     songs = read_tsv(spark, input_path, schemas.SONGS)

@@ -10,13 +10,16 @@ last event is a partially aggregated arg-max.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar import schemas, tables
-from lodestar.functions.time import iso_millis_text, iso_to_millis
+from lodestar.functions.time import iso_millis_text, iso_to_millis, utc_date_from_seconds
 from lodestar.operators.intervals import overlap_join
-from lodestar.operators.ranking import arg_best
+from lodestar.operators.ranking import arg_best, enumerate_in_group
 from lodestar.operators.sessions import session_bounds, sessionize
 from lodestar.sources.app_log import read_app_log, split_app_log
 from lodestar.sources.text import read_csv, read_json, write_tsv
@@ -116,6 +119,47 @@ def last_web_action(events: DataFrame, last_event: str | None = None) -> DataFra
     return best.select("iso_time", "user_email", "event", "unix_time", "session_id")
 
 
+def web_action_history(events: DataFrame) -> DataFrame:
+    """Each person's events in matched sessions, numbered back from the latest (``i`` = 0).
+
+    Events at the same time go by their name.
+    """
+    hour = -F.floor(F.col("unix_time") / 3_600_000)
+    numbered = enumerate_in_group(events.select("user_email", "iso_time", "event", "unix_time"), ["user_email"],
+                                  [F.col("unix_time").desc(), F.col("event")], bucket=hour)
+    return numbered.select("user_email", F.col("i").cast("long").alias("i"), "iso_time", "event", "unix_time")
+
+
+# What people do from their first visit to a paid plan, in order.
+FUNNEL = ("viewed page", "signed in", "started trial", "upgraded plan")
+
+
+def conversion_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL, window_days: int = 7) -> DataFrame:
+    """How many identified people get from the first of ``steps`` to each later one, by day of entry.
+
+    A person enters with the first event named ``steps[0]`` and reaches each later step with its
+    first event after the step before, within ``window_days`` of entry.  ``rate`` is relative to
+    the people who entered that UTC day; steps that nobody reached count 0.
+    """
+    named = events.where(F.contains(F.col("_p"), F.lit("@"))).select("_p", "_t", "_n")
+    reached = named.where(F.col("_n") == steps[0]).groupBy("_p").agg(F.min("_t").alias("entry")).withColumn(
+        "reached", F.col("entry"))
+    counts = []
+    for number, step in enumerate(steps, 1):
+        if number > 1:
+            in_time = (F.col("_t") > F.col("reached")) & (F.col("_t") <= F.col("entry") + window_days * 86400)
+            reached = (named.where(F.col("_n") == step).join(reached, "_p").where(in_time)
+                       .groupBy("_p", "entry").agg(F.min("_t").alias("reached")))
+        counts.append(reached.groupBy(utc_date_from_seconds("entry").alias("entry_date"))
+                      .agg(F.count(F.lit(1)).alias("people")).withColumn("step", F.lit(number)))
+    every = counts[0].select("entry_date", F.col("people").alias("entered"), F.explode(F.array(*[
+        F.struct(F.lit(number).alias("step"), F.lit(step).alias("event")) for number, step in enumerate(steps, 1)])).alias("_s"))
+    people = F.coalesce("people", F.lit(0)).cast("long")
+    return (every.select("entry_date", "entered", "_s.step", "_s.event")
+            .join(reduce(DataFrame.unionByName, counts), ["entry_date", "step"], "left")
+            .select("entry_date", "step", "event", people.alias("people"), (people / F.col("entered")).alias("rate")))
+
+
 def client_event_counts(events: DataFrame) -> DataFrame:
     """Per UTC day and event name: events and distinct people."""
     c = client_events_clean(events).select(
@@ -205,6 +249,14 @@ def last_web_action_tables(spark, root):
     return last_web_action(web_session_events(*_pairs(spark, root)))
 
 
+def web_action_history_tables(spark, root):
+    return web_action_history(web_session_events(*_pairs(spark, root)))
+
+
+def conversion_funnel_tables(spark, root):
+    return conversion_funnel(_events(spark, root))
+
+
 def client_event_counts_tables(spark, root):
     return client_event_counts(_events(spark, root))
 
@@ -231,3 +283,11 @@ def run_last_web_action(spark: SparkSession, server_log_path: str, client_events
     client = client_sessions(events, gap_minutes)
     pairs = overlapping_sessions(both_session_bounds(server, client), ids)
     write_tsv(last_web_action(web_session_events(client, pairs)), output_path, replace=replace)
+
+
+def run_web_conversion_funnel(spark: SparkSession, input_path, output_path: str, steps: Sequence[str] = FUNNEL,
+                              window_days: int = 7, replace: bool = False) -> None:
+    """Read client events (JSON lines) and write the people who reached each step,
+    by day of entry, as TSV to ``output_path``."""
+    funnel = conversion_funnel(read_json(spark, input_path, schemas.CLIENT_EVENTS), steps, window_days)
+    write_tsv(funnel.orderBy("entry_date", "step"), output_path, replace=replace)

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import pytest
 
+from lodestar.operators.ranking import top_k_per_group
 from tests.test_reference_sql import ANALYSES
 
 _PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
 
-@pytest.mark.parametrize("name", sorted(ANALYSES))
+# Users' own functions are Python by nature.
+@pytest.mark.parametrize("name", sorted(n for n in ANALYSES if not n.startswith("user_function")))
 def test_plan_stays_in_the_jvm(spark, sf_small, name):
     plan = ANALYSES[name](spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in _PYTHON_NODES), name
@@ -22,3 +24,9 @@ def test_scan_prunes_columns(spark, sf_small):
     plan = songs.hottest_song_by_decade_tables(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "segments_pitches" not in scan and "PushedFilters: [IsNotNull(year)" in scan
+
+
+def test_long_top_lists_are_limited_before_the_shuffle(spark):
+    df = spark.range(10_000).selectExpr("id % 2 AS g", "id")
+    plan = top_k_per_group(df, ["g"], 2000, [df["id"]])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2

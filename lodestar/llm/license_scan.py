@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from lodestar.llm.license_texts import RULES, SENTENCES
 
 
+# Ends of sentences: signs before white space, but not the full stop of "v. 2.0", and lines without letters and digits.
+_BREAK = r"(?!(?<=\b(?:v|ver))\.[^\p{L}\p{N}]+\p{N})[.;:!?]+(?=\s|$)|\n[^\p{L}\p{N}\n]*(?=\n)"
+
+
 def normalised(sentence: Column) -> Column:
     """Letters and digits of a sentence in lower case, with one blank for whatever lies between."""
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
@@ -26,8 +30,9 @@ def scan_licenses(documents: DataFrame, sentences: Mapping[str, Sequence[str]] =
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licences and licence sentences of each text: ``id``, ``licenses`` and ``sentences`` (arrays).
 
-    A sentence ends at ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, or at a blank line.
-    It may run over several lines, and a line by itself is tried too, as headings have no full stop.
+    A sentence ends at ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, or at a line without
+    letters and digits, as between the paragraphs of a comment.  The full stop of ``v. 2.0`` ends none.
+    A sentence may run over several lines, and a line by itself is tried too, as headings have no full stop.
     A rule applies where its identifiers follow each other; those it takes are no longer there for
     later rules.  Both arrays are empty for texts without known sentences and for null texts.  One
     row per id; rows that repeat an id count as one text, and rows without id are left out.
@@ -37,7 +42,7 @@ def scan_licenses(documents: DataFrame, sentences: Mapping[str, Sequence[str]] =
                                    "sentence string, name string")
              .select(normalised(F.col("sentence")).alias("sentence"), "name").distinct())
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    parts = rows.select("id", F.posexplode(F.split("text", r"[.;:!?]+(?=\s|$)|\n[ \t\r]*\n")).alias("place", "part"))
+    parts = rows.select("id", F.posexplode(F.split("text", "(?i)" + _BREAK)).alias("place", "part"))
     parts = parts.select("id", "place", F.btrim("part", F.lit(" \t\r\n")).alias("part"))
     lines = F.when(F.contains("part", F.lit("\n")), F.concat(F.array("part"), F.split("part", "\n"))).otherwise(F.array("part"))
     found = (parts.select("id", "place", F.posexplode(lines).alias("line", "part"))

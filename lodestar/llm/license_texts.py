@@ -16,9 +16,9 @@ SENTENCES = {
                   "furnished to do so, subject to the following conditions"],
     "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or "
                    "substantial portions of the Software"],
-    "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+    "isc-grant": [f"Permission to use, copy, modify, {joined} distribute this software for any purpose with or without "
                   "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
-                  "in all copies"],
+                  "in all copies" for joined in ("and/or", "and")],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -35,8 +35,8 @@ SENTENCES = {
     "apache-compliance": ["you may not use this file except in compliance with the License"],
     "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "boost-1": ["Distributed under the Boost Software License, Version 1.0"],
-    "later-version": ["either version 2 of the License, or (at your option) any later version",
-                      "either version 3 of the License, or (at your option) any later version"],
+    "later-version": [f"either version {version} of the License, or (at your option) any later version"
+                      for version in ("2", "2.1", "3")],
 }
 
 # The GNU licences state their name and version in the same few sentences.
@@ -48,12 +48,21 @@ for _name, _id in (("GNU General Public License", "gpl"), ("GNU Lesser General P
             for begin in ("This work is licensed under", "Licensed under", "Released under")]
     SENTENCES[f"{_id}-terms"] = [f"you can redistribute it and/or modify it under the terms of the {_name} as "
                                  "published by the Free Software Foundation"]
+    # Since version 3 the notice has a comma between the two, which makes them one sentence.
+    SENTENCES[f"{_id}-or-later"] = [f"{terms}, {later}" for terms in SENTENCES[f"{_id}-terms"]
+                                    for later in SENTENCES["later-version"]]
 
-# So do the Creative Commons licences.
-for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
-    for _version in ("2.0", "2.5", "3.0", "4.0"):
+# So do the Creative Commons licences, by their short or their full names.
+for _kind, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version, _scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        # Before version 4.0, "NoDerivatives" was "NoDerivs".
+        _full = _name if _version == "4.0" else _name.replace("NoDerivatives", "NoDerivs")
         SENTENCES[f"cc-{_kind.lower()}-{_version}"] = [
-            f"{begin} CC {_kind} {_version}" for begin in ("Licensed under", "This work is licensed under", "Released under")]
+            f"{begin} {name}" for begin in ("Licensed under", "This work is licensed under", "Released under")
+            for name in (f"CC {_kind} {_version}", *[f"{article} Creative Commons {_full} {_version}{scope} License"
+                                                     for article in ("a", "the") for scope in (f" {_scope}", "")])]
 
 # Licences and the sentences that make them up, in order; an earlier rule takes its sentences first.
 RULES = [
@@ -65,6 +74,9 @@ RULES = [
     ("GPL-or-later", ["gpl-terms", "later-version"]),
     ("LGPL-or-later", ["lgpl-terms", "later-version"]),
     ("AGPL-or-later", ["agpl-terms", "later-version"]),
+    ("GPL-or-later", ["gpl-or-later"]),
+    ("LGPL-or-later", ["lgpl-or-later"]),
+    ("AGPL-or-later", ["agpl-or-later"]),
     ("MIT", ["mit-name"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-2"]),
@@ -73,5 +85,5 @@ RULES = [
     ("public-domain", ["public-domain"]),
     ("all-rights-reserved", ["all-rights-reserved"]),
     *[(name.upper(), [name]) for name in SENTENCES
-      if name.startswith(("gpl-", "lgpl-", "agpl-", "cc-")) and not name.endswith("-terms")],
+      if name.startswith(("gpl-", "lgpl-", "agpl-", "cc-")) and not name.endswith(("-terms", "-or-later"))],
 ]

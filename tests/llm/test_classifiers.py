@@ -34,6 +34,51 @@ def test_licenses(spark):
                    5: (["all-rights-reserved", "CC-BY-NC-4.0"], ["cc-by-nc-4.0", "all-rights-reserved"])}
 
 
+# The notices that the licences' publishers ask to be put into files; holders and years are made up for the test.
+_GNU = ("This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU {1} as published by\n"
+        "the Free Software Foundation{2} either version {3} of the License, or\n(at your option) any later version.\n")
+_BSD = ("Copyright (c) 2020, A. Holder\n\nRedistribution and use in source and binary forms, with or without\nmodification, are "
+        "permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above "
+        "copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must "
+        "reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+        "   and/or other materials provided with the distribution.\n")
+NOTICES = [
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+                "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("GPL-or-later", _GNU.format(";", "General Public License", ";", "2")),
+    ("GPL-or-later", _GNU.format(":", "General Public License", ",", "3")),
+    ("LGPL-or-later", _GNU.format(";", "Lesser General Public License", ";", "2.1")),
+    ("LGPL-or-later", _GNU.format(":", "Lesser General Public License", ",", "3")),
+    ("AGPL-or-later", _GNU.format(":", "Affero General Public License", ",", "3")),
+    ("MIT", "Copyright (c) 2020 A. Holder\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this "
+            "software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including "
+            "without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the "
+            "Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n\nThe "
+            "above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."),
+    ("ISC", "Copyright (c) 2020 A. Holder\n\nPermission to use, copy, modify, and distribute this software for any\npurpose with or "
+            "without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + "\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse "
+                            "or promote products derived from\n   this software without specific prior written permission.\n"),
+    ("Apache-2.0", "Copyright 2020 A. Holder\n\nLicensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this "
+                   "file except in compliance with the License.\nYou may obtain a copy of the License at\n"),
+    ("BSL-1.0", "Copyright A. Holder 2020.\nDistributed under the Boost Software License, Version 1.0.\n(See accompanying file)"),
+    ("public-domain", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-SA-3.0", "This work is licensed under the Creative Commons\nAttribution-NonCommercial-ShareAlike 3.0 Unported License. "
+                        "To view a copy"),
+    ("CC-BY-ND-2.5", "This work is licensed under a Creative Commons Attribution-NoDerivs 2.5 License."),
+]
+
+
+def test_published_notices(spark):
+    """Each notice is recognised as plain text and as a comment."""
+    texts = [text for _, notice in NOTICES for text in (notice, "# " + notice.replace("\n", "\n# "))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.licenses for r in scan_licenses(rows).collect()}
+    assert got == {i: [NOTICES[i // 2][0]] for i in range(len(texts))}
+
+
 def test_domains_held_out(spark, sf_small):
     documents, labels = load(spark, sf_small, "documents"), load(spark, sf_small, "labels")
     labelled = labelled_domains(documents, labels)

@@ -89,6 +89,15 @@ def test_recurring_lines(spark):
     assert found[20] == [(None, 0)] and found[21] == [("", 0)] and found[None] == [("job 1 took 2s on node", 0)]
 
 
+def test_long_lines_that_a_second_document_repeats(spark):
+    """Made-up lines: a long one goes where it recurs, a short one and a long one with another last word stay."""
+    long, short = " ".join(f"word{chr(97 + i)}" for i in range(13)), "a short line"
+    rows = [(1, f"{long}\n{short}"), (2, f"{short}\n {long.replace(' ', '  ')}"), (3, f"{long}x\n{short}"), (4, f"{short}\n{short}")]
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_dropped) for r in got} == {
+        1: (rows[0][1], 0), 2: (short, 1), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert drop_repeated_passages(none).count() == drop_recurring_lines(none).count() == near_duplicate_classes(none).count() == 0

@@ -41,14 +41,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents at the rates that give clean, poor and toxic text their target shares.
+    """Sample poor and toxic documents so that neither has more than its target share of tokens.
 
-    A document stays if its place between 0 and 1, set by its id, lies below its rate; none is repeated.
+    Clean text is kept whole, and so is poor or toxic text that is below its share.  A document stays if its
+    place between 0 and 1, set by its id, lies below its rate; none is repeated.  Those without id all stay.
     """
     labels = load(spark, sf_dir, "labels", "doc_id", "quality", "toxic")
-    rates = mixing_rates(docs, labelled_domains(docs, labels), TARGET_SHARES)
+    limits = {domain: share for domain, share in TARGET_SHARES.items() if domain != "clean"}
+    rates = mixing_rates(docs, labelled_domains(docs, labels), limits, at_most=True)
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return docs.join(rates.where(place < F.col("rate")).select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(rates.where(place >= F.col("rate")).select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

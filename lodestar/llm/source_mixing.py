@@ -158,19 +158,48 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], total_tokens:
     return posteriors.withColumn("rate", rate_after())
 
 
+def limit_rates(posteriors: DataFrame, limits: Mapping[str, float]) -> DataFrame:
+    """Add ``rate``, the chance of each document to stay, to what ``domain_posteriors`` returns.
+
+    ``limits`` gives the largest share of the remaining tokens that a domain may have.  A domain below
+    its limit stays whole, as do all domains not named, so a lack of one domain never costs another any
+    documents.  A document's rate is the mean of its domains' rates, weighted by its probabilities.
+    """
+    first = posteriors.select(F.map_keys("posterior").alias("domains")).first()
+    if first is None:
+        return posteriors.withColumn("rate", F.lit(1.0))
+    domains = first.domains
+    member = [F.element_at("posterior", F.lit(d)) for d in domains]
+    sums = posteriors.agg(*[F.sum(F.col("tokens") * a * b) for a in member for b in member]).first()
+    # Row i says how many of domain i's expected tokens lie in documents counted towards each domain.
+    shared = np.array([v or 0.0 for v in sums]).reshape(len(domains), len(domains))
+    kept = np.ones(len(domains))
+    for _ in range(1000):
+        before = kept.copy()
+        for i, d in enumerate(domains):
+            if d in limits and shared[i, i] > 0:
+                over = shared[i] @ kept - limits[d] * (shared @ kept).sum()
+                kept[i] = min(1.0, max(0.0, kept[i] - over / shared[i, i]))
+        if np.abs(kept - before).max() < 1e-9:
+            break
+    return posteriors.withColumn("rate", F.lit(1.0) - sum(m * F.lit(float(1 - k)) for m, k in zip(member, kept)))
+
+
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
-                 total_tokens: float | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 total_tokens: float | None = None, id_col: str = "doc_id", text_col: str = "text",
+                 at_most: bool = False) -> DataFrame:
     """Rates that bring ``documents`` to the target shares: ``id``, ``tokens``, ``posterior``, ``rate``.
 
     ``labelled`` has ``id``, ``text`` and ``domain``.  Without labelled rows no domain is known and the
-    result is empty.
+    result is empty.  With ``at_most`` the targets are upper limits (see ``limit_rates``).
     """
     checkpoint_root(documents.sparkSession)
     model = train_domains(labelled).checkpoint()
     if model.isEmpty():
         return documents.select(F.col(id_col).alias("id")).where("false").selectExpr(
             "id", "0L AS tokens", "map('', 0D) AS posterior", "0D AS rate")
-    return fit_rates(domain_posteriors(documents, model, id_col, text_col).checkpoint(), targets, total_tokens)
+    posteriors = domain_posteriors(documents, model, id_col, text_col).checkpoint()
+    return limit_rates(posteriors, targets) if at_most else fit_rates(posteriors, targets, total_tokens)
 
 
 def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -35,9 +35,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    kept = near_duplicate_classes(docs).where("id = class_id").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Rows that repeat both id and text are one document.  Those without id all stay.
+    """
+    others = near_duplicate_classes(docs).where("id <> class_id").select(F.col("id").alias("doc_id"))
+    kept = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

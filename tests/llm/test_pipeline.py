@@ -29,3 +29,12 @@ def test_limits_hold_and_other_domains_stay_whole(spark):
     tokens = {d: sum(r.rate * r.tokens * r.posterior[d] for r in rated) for d in "abc"}
     assert tokens["b"] / sum(tokens.values()) == pytest.approx(0.1, abs=1e-6)
     assert all(r.rate == 1 for r in rated if r.posterior["b"] == 0)
+
+
+def test_near_duplicates_keep_rows_without_id_and_texts_that_share_one(spark):
+    """Made-up rows."""
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(1, text), (1, text), (2, text), (3, "one text"), (3, "quite another one"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], *rows[3:]], key=str)

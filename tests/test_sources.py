@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import tempfile
 
 from lodestar.sources.access_log import parse_access_log
@@ -105,6 +106,37 @@ def test_read_web_archive(spark):
     assert rows[2][6] == "<p>hello</p>"
 
 
+def test_damaged_archive_records_are_skipped_and_counted(spark):
+    """Deliberately damaged records, made up for the test, between good ones."""
+    from pyspark.sql import Observation
+
+    def record(i, size=3000):
+        return _record(f"http://h/{i}", "192.0.2.1", "20240601000001", "text/html", 200, random.Random(i).randbytes(size).hex().encode())
+
+    def too_long(data):
+        head, rest = gzip.decompress(data).split(b"\n", 1)
+        return head + b"0\n" + rest
+    flipped, plain = bytearray(record(2)), [gzip.decompress(record(i)) for i in range(20, 24)]
+    flipped[-6] ^= 255  # in the checksum
+    smashed = bytearray(record(4))
+    smashed[2000:2100] = bytes(100)
+    folder = _dir()
+    files = {"a.arc.gz": [record(1), flipped, record(3), smashed, record(5), record(6)[:1500], record(7), gzip.compress(too_long(record(8))),
+                          record(9), gzip.compress(b"no header\n"), record(10), record(11)[:1500]],
+             "b.arc": [plain[0], too_long(record(30)), plain[1], plain[2], b"no header\n", plain[3]],
+             "c.arc.gz": [gzip.compress(b"".join(plain))]}
+    # Members that end within records.
+    whole = b"".join(gzip.decompress(record(i)) for i in range(40, 44))
+    files["d.arc.gz"] = [gzip.compress(whole[k:k + 1000]) for k in range(0, len(whole), 1000)]
+    for name, parts in files.items():
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(b"".join(parts))
+    skipped = Observation()
+    got = sorted(int(r.url.rsplit("/", 1)[1]) for r in read_web_archive(spark, folder, skipped=skipped).collect())
+    assert got == sorted([1, 3, 5, 7, 9, 10, *[20, 21, 22, 23] * 2, 40, 41, 42, 43])
+    assert skipped.get["skipped"] == 6 + 2  # in a.arc.gz and b.arc
+
+
 def test_existing_output_folder_is_kept_unless_replace(spark):
     import pytest
     from pyspark.errors import AnalysisException

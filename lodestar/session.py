@@ -62,3 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/lodestar-{name}-{uuid.uuid4().hex}"
+
+
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_path`` named in this session, once nothing reads it any more."""
+    if not path.startswith(f"{checkpoint_root(spark)}/lodestar-"):
+        raise ValueError(f"not a scratch folder of this session: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

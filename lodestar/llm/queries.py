@@ -20,8 +20,12 @@ from lodestar.llm.line_templates import drop_recurring_lines
 from lodestar.llm.sharding import assign_shards
 from lodestar.llm.source_mixing import labelled_domains, mixing_rates
 from lodestar.llm.substring_dedup import drop_repeated_passages
+from lodestar.llm.token_alignment import align_tokens
 from lodestar.llm.topk_search import top_inner_products
 from lodestar.llm.vantage_search import nearest_by_cosine
+from lodestar.llm.warc import ID_PREFIX, read_warc, write_warc
+from lodestar.llm.whitening import whiten
+from lodestar.session import delete_scratch, scratch_path
 from lodestar.tables import load
 
 # Shares of tokens that a training mix gives to clean, poor and toxic documents.
@@ -29,12 +33,17 @@ TARGET_SHARES = {"clean": 0.9, "poor": 0.09, "toxic": 0.01}
 SHARDS = 24
 
 
-def rank_file(tokenizer_dir: str | None = None) -> bytes:
-    """Contents of the byte-level BPE rank file in a folder of tokenizers, by default TOKENIZER_DIR."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> bytes:
+    """Contents of a file in a folder of tokenizers, by default TOKENIZER_DIR."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def rank_file(tokenizer_dir: str | None = None) -> bytes:
+    """Contents of the byte-level BPE rank file."""
+    return vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value.cast("binary"), 256)
 
@@ -120,3 +129,41 @@ def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_shards(load(spark, sf_dir, "documents", "doc_id", "text"), SHARDS).select(
         F.col("id").alias("doc_id"), "size", F.col("crc32").alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page as a WARC record and return what the archives then say of each.
+
+    The archives are deleted once their records have been read.
+    """
+    path = scratch_path(spark, "archives")
+    write_warc(load(spark, sf_dir, "pages", "page_id", "url", "html").selectExpr("page_id AS id", "url AS uri", "html AS payload"), path)
+
+    def page(record: str) -> Column:
+        return F.url_decode(F.substring(record, len(ID_PREFIX) + 1, 1 << 20))
+    page_type = spark.read.parquet(f"{sf_dir}/pages.parquet").schema["page_id"].dataType
+    read = read_warc(spark, path).where("payload_bytes is not null").select(
+        page("record_id").cast(page_type).alias("page_id"), "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
+        page("refers_to").cast(page_type).alias("refers_to")).checkpoint()
+    delete_scratch(spark, path)
+    return read
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens that two tokenizers make of each document fit together, with a digest of their groups."""
+    found = align_tokens(load(spark, sf_dir, "documents", "doc_id", "text"), vocabulary_file("byte_bpe_50k.json"),
+                         vocabulary_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's place along the 16 leading principal directions, one row for each direction."""
+    fixed = F.transform("vector", lambda c: F.floor(F.lit(64.0) * c.cast("double")) + F.lit(1_000_000))
+    whole = F.forall("vector", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))))
+    found = whiten(_vectors(spark, sf_dir).where(whole).select("id", fixed.alias("vector")), 16)
+    return found.select(F.col("id").alias("vec_id"), "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained"))).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")

@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.word_hashing import few_texts
+from lodestar.llm.memory import bound_batches, few_texts
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,6 +153,7 @@ def encode_texts(documents: DataFrame, rank_file: bytes, id_col: str = "doc_id",
     in base 64 and its rank.
     Special tokens are ordinary text.  A null or empty text has no tokens.
     """
+    bound_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.components import connected_components
+from lodestar.llm.memory import bound_batches, few_texts
 from lodestar.llm.partitions import prime_parts
-from lodestar.llm.word_hashing import few_texts, mix, window_hashes, within_text, word_hashes
+from lodestar.llm.word_hashing import mix, window_hashes, within_text, word_hashes
 from lodestar.session import checkpoint_root
 
 # Members of one block of a large group; two blocks are compared in one task.
@@ -171,6 +172,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width:
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
+    bound_batches(spark)
     limit = Fraction(threshold).limit_denominator(10_000)
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     bands, per_band = choose_bands(threshold, recall)

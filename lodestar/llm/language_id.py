@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.word_hashing import column_bytes, few_texts
+from lodestar.llm.memory import bound_batches, few_texts
+from lodestar.llm.word_hashing import column_bytes
 from lodestar.session import checkpoint_root
 
 _CODES = 1 << 14
@@ -52,6 +53,7 @@ def train_languages(labelled: DataFrame, most_rows: int = 20_000) -> tuple[list[
     ``labelled`` has ``id``, ``text`` and ``language``; about ``most_rows`` rows are used, picked by
     the hash of their id.  Rows without text or language are left out.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.where("text is not null and language is not null")
     share = most_rows / max(most_rows, rows.select("id").count())
 
@@ -81,10 +83,13 @@ def identify_languages(texts: DataFrame, languages: list[str], likelihoods: np.n
     id may be null; of a tag only the part before the first hyphen counts.  A text whose trigrams no
     language makes likelier than chance is in none of them.  Then, and if no language reaches
     ``min_confidence``, ``language`` is null and ``accepted`` false, as for a text without letters.
-    One row per input row; an id may be null or repeated.
+    One row per input row; an id may be null or repeated.  Without languages, no text is accepted.
     """
     checkpoint_root(texts.sparkSession)
+    bound_batches(texts.sparkSession)
     n = len(languages)
+    if not n:  # nothing to choose from
+        return texts.selectExpr("id", "CAST(NULL AS STRING) AS language", "CAST(NULL AS DOUBLE) AS confidence", "false AS accepted")
     # Chance is one more language, in which every code is as likely.
     table = np.concatenate((likelihoods, np.full((_CODES, 1), -np.log(_CODES))), axis=1).astype(np.float32) * _WEIGHT
     shared = texts.sparkSession.sparkContext.broadcast(table)

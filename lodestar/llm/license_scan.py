@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from lodestar.llm.license_texts import RULES, SENTENCES
 
 
-# Ends of sentences: signs before white space, but not the full stop of "v. 2.0", and lines without letters and digits.
-_BREAK = r"(?!(?<=\b(?:v|ver))\.[^\p{L}\p{N}]+\p{N})[.;:!?]+(?=\s|$)|\n[^\p{L}\p{N}\n]*(?=\n)"
+# Ends of sentences: signs before white space, but not the full stops of "v. 2.0" and of "Inc. nor", nor the colon of a
+# licence tag, and lines without letters and digits.
+_BREAK = (r"(?!(?<=\b(?:v|ver))\.[^\p{L}\p{N}]+\p{N}|\.[^\p{L}\p{N}]+nor\b|(?<=SPDX-License-Identifier):)[.;:!?]+(?=\s|$)"
+          r"|\n[^\p{L}\p{N}\n]*(?=\n)")
+# Where licences name the holder of the rights, any name will do.
+_HOLDER = r"(?<=\bneither the name of ).*(?= nor the names of)"
 
 
 def normalised(sentence: Column) -> Column:
-    """Letters and digits of a sentence in lower case, with one blank for whatever lies between."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Letters and digits of a sentence in lower case, with one blank for whatever lies between, and without names."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), _HOLDER, "holder")
 
 
 def scan_licenses(documents: DataFrame, sentences: Mapping[str, Sequence[str]] = SENTENCES,
@@ -31,7 +35,8 @@ def scan_licenses(documents: DataFrame, sentences: Mapping[str, Sequence[str]] =
     """The licences and licence sentences of each text: ``id``, ``licenses`` and ``sentences`` (arrays).
 
     A sentence ends at ``.``, ``;``, ``:``, ``!`` or ``?`` before white space, or at a line without
-    letters and digits, as between the paragraphs of a comment.  The full stop of ``v. 2.0`` ends none.
+    letters and digits, as between the paragraphs of a comment.  The full stop of ``v. 2.0`` and the
+    colon of ``SPDX-License-Identifier: MIT`` end none.
     A sentence may run over several lines, and a line by itself is tried too, as headings have no full stop.
     A rule applies where its identifiers follow each other; those it takes are no longer there for
     later rules.  Both arrays are empty for texts without known sentences and for null texts.  One

@@ -35,22 +35,33 @@ SENTENCES = {
     "apache-compliance": ["you may not use this file except in compliance with the License"],
     "mpl-2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "boost-1": ["Distributed under the Boost Software License, Version 1.0"],
-    "later-version": [f"either version {version} of the License, or (at your option) any later version"
-                      for version in ("2", "2.1", "3")],
+    "apache-title": ["Apache License"],
+    "apache-version-2": ["Version 2.0, January 2004"],
+    **{f"later-than-{version}": [f"either version {version} of the License, or (at your option) any later version"]
+       for version in ("2", "2.1", "3")},
 }
 
+# Licences as they are named in machine-readable tags; each becomes a sentence and a rule of its own.
+TAGS = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "BSL-1.0", "CC0-1.0", "Unlicense",
+        *[f"{name}-{end}" for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for end in ("only", "or-later")]]
+SENTENCES |= {f"tag-{tag.lower()}": [f"SPDX-License-Identifier: {tag}"] for tag in TAGS}
+
 # The GNU licences state their name and version in the same few sentences.
 for _name, _id in (("GNU General Public License", "gpl"), ("GNU Lesser General Public License", "lgpl"),
                    ("GNU Affero General Public License", "agpl")):
     for _version in ("2", "2.1", "3"):
         SENTENCES[f"{_id}-{_version}"] = [
             f"{begin} the {_name}{comma} version {_version}" for comma in (",", "")
-            for begin in ("This work is licensed under", "Licensed under", "Released under")]
+            for begin in ("This work is licensed under", "Licensed under", "Released under")] + [
+            f"{begin} under the terms of version {_version} of the {_name}{end}"
+            for begin in ("you can redistribute it and/or modify it", "Licensed", "Released")
+            for end in ("", " as published by the Free Software Foundation")]
     SENTENCES[f"{_id}-terms"] = [f"you can redistribute it and/or modify it under the terms of the {_name} as "
                                  "published by the Free Software Foundation"]
     # Since version 3 the notice has a comma between the two, which makes them one sentence.
-    SENTENCES[f"{_id}-or-later"] = [f"{terms}, {later}" for terms in SENTENCES[f"{_id}-terms"]
-                                    for later in SENTENCES["later-version"]]
+    for _version in ("2", "2.1", "3"):
+        SENTENCES[f"{_id}-{_version}-or-later"] = [f"{terms}, {later}" for terms in SENTENCES[f"{_id}-terms"]
+                                                   for later in SENTENCES[f"later-than-{_version}"]]
 
 # So do the Creative Commons licences, by their short or their full names.
 for _kind, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
@@ -71,19 +82,17 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2", "apache-compliance"]),
-    ("GPL-or-later", ["gpl-terms", "later-version"]),
-    ("LGPL-or-later", ["lgpl-terms", "later-version"]),
-    ("AGPL-or-later", ["agpl-terms", "later-version"]),
-    ("GPL-or-later", ["gpl-or-later"]),
-    ("LGPL-or-later", ["lgpl-or-later"]),
-    ("AGPL-or-later", ["agpl-or-later"]),
+    *[(f"{name.upper()}-{version}-or-later", path) for name in ("gpl", "lgpl", "agpl") for version in ("2", "2.1", "3")
+      for path in ([f"{name}-terms", f"later-than-{version}"], [f"{name}-{version}-or-later"])],
     ("MIT", ["mit-name"]),
     ("ISC", ["isc-grant"]),
     ("Apache-2.0", ["apache-2"]),
+    ("Apache-2.0", ["apache-title", "apache-version-2"]),
     ("MPL-2.0", ["mpl-2"]),
     ("BSL-1.0", ["boost-1"]),
     ("public-domain", ["public-domain"]),
     ("all-rights-reserved", ["all-rights-reserved"]),
+    *[(tag, [f"tag-{tag.lower()}"]) for tag in TAGS],
     *[(name.upper(), [name]) for name in SENTENCES
       if name.startswith(("gpl-", "lgpl-", "agpl-", "cc-")) and not name.endswith(("-terms", "-or-later"))],
 ]

@@ -106,16 +106,17 @@ def domain_posteriors(documents: DataFrame, model: DataFrame, id_col: str = "doc
 
 def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], total_tokens: float | None = None,
               tolerance: float = 1e-3, most_steps: int = 40) -> DataFrame:
-    """Add ``rate``, how often each document is to occur, to what ``domain_posteriors`` returns.
+    """Add ``rate``, how often each document is to occur, and ``missed`` to what ``domain_posteriors`` returns.
 
     ``targets`` gives each domain's share of tokens; shares are scaled to sum to 1, and a domain not
-    named gets none.  ``total_tokens`` defaults to the most that needs no domain more often than it
-    occurs.  Steps end when the expected tokens are off by no more than ``tolerance`` of all tokens, or
-    when three in a row bring them no nearer, as with targets that no rates reach.
+    named gets none.  ``total_tokens`` defaults to what the documents have.  Steps end when the
+    expected tokens are off by no more than ``tolerance`` of all tokens, or when three in a row bring them no
+    nearer, as with a domain that has no tokens; the others then come as close as they can.  ``missed``, the same
+    for all rows, is by how much of all tokens the result is off.
     """
     first = posteriors.select(F.map_keys("posterior").alias("domains")).first()
     if first is None or sum(targets.values()) <= 0:
-        return posteriors.withColumn("rate", F.lit(0.0))
+        return posteriors.withColumn("rate", F.lit(0.0)).withColumn("missed", F.lit(0.0))
     domains = first.domains
     shares = [max(0.0, targets.get(d, 0.0)) / sum(targets.values()) for d in domains]
     member = [F.element_at("posterior", F.lit(d)) for d in domains]
@@ -143,8 +144,8 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], total_tokens:
 
     natural, answers = measure()
     if not natural.sum():
-        return posteriors.withColumn("rate", F.lit(0.0))
-    total = total_tokens or min(n / s for n, s in zip(natural, shares) if s > 0)
+        return posteriors.withColumn("rate", F.lit(0.0)).withColumn("missed", F.lit(0.0))
+    total = total_tokens or float(natural.sum())
     wanted, reached, best, best_error = total * np.array(shares), natural, 0, math.inf
     while True:
         error = float(np.abs(reached - wanted).sum() / natural.sum())
@@ -155,7 +156,7 @@ def fit_rates(posteriors: DataFrame, targets: Mapping[str, float], total_tokens:
         steps.append((np.linalg.pinv(answers) @ (reached - wanted)).tolist())
         reached, answers = measure()
     del steps[best:]
-    return posteriors.withColumn("rate", rate_after())
+    return posteriors.withColumn("rate", rate_after()).withColumn("missed", F.lit(best_error))
 
 
 def limit_rates(posteriors: DataFrame, limits: Mapping[str, float]) -> DataFrame:
@@ -188,7 +189,8 @@ def limit_rates(posteriors: DataFrame, limits: Mapping[str, float]) -> DataFrame
 def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
                  total_tokens: float | None = None, id_col: str = "doc_id", text_col: str = "text",
                  at_most: bool = False) -> DataFrame:
-    """Rates that bring ``documents`` to the target shares: ``id``, ``tokens``, ``posterior``, ``rate``.
+    """Rates that bring ``documents`` to the target shares: ``id``, ``tokens``, ``posterior``, ``rate``,
+    and ``missed`` (see ``fit_rates``).
 
     ``labelled`` has ``id``, ``text`` and ``domain``.  Without labelled rows no domain is known and the
     result is empty.  With ``at_most`` the targets are upper limits (see ``limit_rates``).
@@ -197,7 +199,7 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str
     model = train_domains(labelled).checkpoint()
     if model.isEmpty():
         return documents.select(F.col(id_col).alias("id")).where("false").selectExpr(
-            "id", "0L AS tokens", "map('', 0D) AS posterior", "0D AS rate")
+            "id", "0L AS tokens", "map('', 0D) AS posterior", "0D AS rate", "0D AS missed")
     posteriors = domain_posteriors(documents, model, id_col, text_col).checkpoint()
     return limit_rates(posteriors, targets) if at_most else fit_rates(posteriors, targets, total_tokens)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.byte_bpe import SPLIT_PATTERN
-from lodestar.llm.word_hashing import few_texts
+from lodestar.llm.memory import bound_batches, few_texts
 from lodestar.session import scratch_path
 
 # Tokens after which a long text is cut if both tokenizations have an end there.
@@ -42,10 +42,8 @@ class ByteLevelTokenizer:
 
     def __init__(self, definition: bytes) -> None:
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.whole = Tokenizer.from_str(definition.decode())
-        self.whole.encode_special_tokens = True  # their strings within a text are ordinary text
+        self.definition = definition
         # Each byte is written as one character: itself if that is visible, else the next from U+0100 on.
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in set(visible)]
@@ -62,6 +60,15 @@ class ByteLevelTokenizer:
         ranked = usual and all(given["model"]["vocab"][m] == first + i for i, m in enumerate(merged))
         self.fast = tiktoken.Encoding("given", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={}) if ranked else None
 
+    @cached_property
+    def whole(self):
+        """The tokenizer as defined, for what the fast encoder can't do."""
+        from tokenizers import Tokenizer
+
+        found = Tokenizer.from_str(self.definition.decode())
+        found.encode_special_tokens = True  # their strings within a text are ordinary text
+        return found
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of a blank and each text."""
         return [self.fast.encode_ordinary(" " + text) if self.fast and not _LONG_BLANK.search(text)
@@ -247,6 +254,7 @@ def align_tokens(documents: DataFrame, byte_level: bytes, pieces: bytes, id_col:
     joined instead.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     shared = spark.sparkContext.broadcast((byte_level, pieces))

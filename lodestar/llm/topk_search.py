@@ -18,15 +18,17 @@ from lodestar.llm.vector_blocks import Best, search_in_blocks
 
 # Queries and rows of one dense array of scores, small enough for a processor's cache.
 _TILE_QUERIES, _TILE_ROWS = 64, 2048
-# Weights up to this size leave 64-bit scores room for 2^16 terms.
-LARGEST_WEIGHT = 2**23
+_exact = np.frompyfunc(int, 1, 1)
 
 
 def _accumulate(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Scores of all rows (across) for all queries (down); both are given with a term in each line."""
-    bound = int((np.abs(rows).max(axis=1) * np.abs(queries).max(axis=1)).sum())
-    kind = np.int32 if bound < 2**31 else np.int64
-    rows, queries = rows.astype(kind), queries.astype(kind)
+    """Scores of all rows (across) for all queries (down); both are given with a term in each line.
+
+    Weights are whole numbers held as doubles.  Scores that could exceed 64 bits are added up as Python's integers.
+    """
+    bound = (np.abs(rows).max(axis=1) * np.abs(queries).max(axis=1)).sum()
+    kind = np.int32 if bound < 2**31 else np.int64 if bound < 2**62 else object
+    rows, queries = (_exact(x) if kind is object else x.astype(kind) for x in (rows, queries))
     scores = np.zeros((queries.shape[1], rows.shape[1]), kind)
     added = np.empty_like(scores)
     for weights, asked in zip(rows, queries):
@@ -41,12 +43,12 @@ def _accumulate(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _searcher(k: int, scale: float):
     def searcher(query_ids: np.ndarray, queries: np.ndarray):
-        queries = np.floor(queries * scale).astype(np.int64).T
+        queries = np.floor(queries * scale).T
 
         def search(batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> Best:
             best = Best(len(query_ids), k, np.int64)
             for ids, rows in batches:
-                rows = np.floor(rows * scale).astype(np.int64).T
+                rows = np.floor(rows * scale).T
                 wanted = np.pad(queries, ((0, len(rows) - len(queries)), (0, 0)))
                 for low in range(0, len(ids), _TILE_ROWS):
                     own, found = ids[low:low + _TILE_ROWS], []
@@ -56,7 +58,8 @@ def _searcher(k: int, scale: float):
                         least = best.least[block]
                         if len(own) > k + 1:  # one more, as the query's own row may be among them
                             at = len(own) - k - 1
-                            least = np.maximum(least, np.partition(scores, at, axis=1)[:, at])
+                            highest = np.sort(scores, axis=1) if scores.dtype == object else np.partition(scores, at, axis=1)
+                            least = np.maximum(least, highest[:, at])
                         query, row = np.nonzero(scores >= least[:, None])
                         other = own[row] != query_ids[block][query]
                         query, row = query[other], row[other]
@@ -73,9 +76,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     ``vectors`` and ``queries`` have ``id`` (long) and ``vector`` (array of numbers); a component x
     counts as ``floor(scale * x)``, and zeros are terms that a vector lacks.  A row with the query's
     own id is no result.  Returns ``query_id``, ``rank`` (from 1), ``id``, ``score`` (long); fewer
-    than ``k`` rows if there are fewer.  Vectors that are null, hold null or non-finite components,
-    or have a scaled component beyond ``LARGEST_WEIGHT``, take no part; nor do null ids.  Vectors of
-    other lengths lack the further terms.
+    than ``k`` rows if there are fewer.  Vectors that are null or hold null or non-finite components take no
+    part; nor do null ids.  Vectors of other lengths lack the further terms.  A result whose score does not fit a
+    long is an error.
     """
     return search_in_blocks(vectors.where(F.col("id").isNotNull()), queries.where(F.col("id").isNotNull()), k,
-                            "long", _searcher(k, scale), lambda m: (np.abs(m * scale) < LARGEST_WEIGHT).all(axis=1))
+                            "long", _searcher(k, scale), lambda m: np.ones(len(m), bool))

@@ -7,7 +7,6 @@ array operations however many words it holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +28,6 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def few_texts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Cut batches into smaller ones, as arrays made from texts take several times their size."""
-    for batch in batches:
-        for first in range(0, len(batch), rows):
-            yield batch.slice(first, rows)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -45,11 +45,11 @@ _BSD = ("Copyright (c) 2020, A. Holder\n\nRedistribution and use in source and b
 NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
                 "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
-    ("GPL-or-later", _GNU.format(";", "General Public License", ";", "2")),
-    ("GPL-or-later", _GNU.format(":", "General Public License", ",", "3")),
-    ("LGPL-or-later", _GNU.format(";", "Lesser General Public License", ";", "2.1")),
-    ("LGPL-or-later", _GNU.format(":", "Lesser General Public License", ",", "3")),
-    ("AGPL-or-later", _GNU.format(":", "Affero General Public License", ",", "3")),
+    ("GPL-2-or-later", _GNU.format(";", "General Public License", ";", "2")),
+    ("GPL-3-or-later", _GNU.format(":", "General Public License", ",", "3")),
+    ("LGPL-2.1-or-later", _GNU.format(";", "Lesser General Public License", ";", "2.1")),
+    ("LGPL-3-or-later", _GNU.format(":", "Lesser General Public License", ",", "3")),
+    ("AGPL-3-or-later", _GNU.format(":", "Affero General Public License", ",", "3")),
     ("MIT", "Copyright (c) 2020 A. Holder\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this "
             "software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including "
             "without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the "
@@ -60,6 +60,14 @@ NOTICES = [
     ("BSD-2-Clause", _BSD),
     ("BSD-3-Clause", _BSD + "\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse "
                             "or promote products derived from\n   this software without specific prior written permission.\n"),
+    ("BSD-3-Clause", _BSD + "\n3. Neither the name of Made-Up Labs, Inc. nor the names of its\n   contributors may be used to endorse "
+                            "or promote products derived from\n   this software without specific prior written permission.\n"),
+    ("GPL-2", "you can redistribute it and/or modify it under the terms of version 2 of the\nGNU General Public License as published "
+              "by the Free Software Foundation."),
+    ("MIT", "SPDX-License-Identifier: MIT\n\nint main() {}"),
+    ("GPL-2.0-only", "/* SPDX-License-Identifier: GPL-2.0-only */\nint main() {}"),
+    ("Apache-2.0", "                                 Apache License\n                           Version 2.0, January 2004\n"
+                   "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS"),
     ("Apache-2.0", "Copyright 2020 A. Holder\n\nLicensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this "
                    "file except in compliance with the License.\nYou may obtain a copy of the License at\n"),
     ("BSL-1.0", "Copyright A. Holder 2020.\nDistributed under the Boost Software License, Version 1.0.\n(See accompanying file)"),
@@ -96,6 +104,20 @@ def test_rates_reach_targets(spark):
     assert a / (a + b) == pytest.approx(0.75, abs=0.01) and min(r.rate for r in rated) >= 0
 
 
+def test_a_domain_without_tokens_takes_no_others_away(spark):
+    rows = [(i, 100, {"a": float(i % 4 > 0), "b": float(i % 4 == 0), "c": 0.0}) for i in range(80)]
+    table = spark.createDataFrame(rows, "id long, tokens long, posterior map<string,double>")
+    rated = fit_rates(table, {"a": 0.6, "b": 0.3, "c": 0.1}).collect()
+    assert {round(r.rate, 6) for r in rated if r.id % 4} == {0.8} and {round(r.rate, 6) for r in rated if r.id % 4 == 0} == {1.2}
+    assert rated[0].missed == pytest.approx(0.1)
+
+
+def test_texts_without_any_language(spark):
+    texts = spark.createDataFrame([(1, "some text", None, None), (2, None, "en", "a.example")], "id long, text string, declared string, host string")
+    model = train_languages(texts.selectExpr("id", "text", "CAST(NULL AS STRING) AS language"))
+    assert [(r.language, r.accepted) for r in identify_languages(texts, *model).collect()] == [(None, False)] * 2
+
+
 def test_mixing_without_documents_or_labels(spark):
     documents = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     none = spark.createDataFrame([], "id long, text string, domain string")

@@ -31,6 +31,36 @@ def test_limits_hold_and_other_domains_stay_whole(spark):
     assert all(r.rate == 1 for r in rated if r.posterior["b"] == 0)
 
 
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, lines_dropped string"
+
+
+def test_language_and_line_stages_keep_other_texts_of_an_id(spark):
+    """Made-up rows; one text in digits shares its id with a proper one."""
+    words = "the cat and the dog went to the house of the man who had seen them"
+    rows = [(i, f"{words} {i}", "en", "a.example", 70, "own") for i in range(30)]
+    rows += [(3, "0000 1111 2222", None, None, 14, None), (None, f"{words} too", None, None, 70, "own"), (None, "12", "en", None, 2, "own"),
+             (40, None, None, None, None, None), (41, "", "en", None, 0, None)]
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:30], rows[31]], key=str)
+    noted = spark.createDataFrame([(i, f"text {'abcdefghijkl'[i]}\nthis line is in all of them", "en", "a", 40, "own") for i in range(12)], DOCUMENT)
+    left = corpus_pipeline.drop_boilerplate(spark, noted, "").orderBy("doc_id").collect()
+    assert [r.text for r in left][1:] == [f"text {c}" for c in "bcdefghijkl"] and {r.lines_dropped for r in left} == {"own"}
+    assert [r.n_chars for r in left] == [40] + [6] * 11
+
+
+def test_all_stages(spark):
+    """Made-up documents, and none at all."""
+    texts = [" ".join(f"{'bcdfghklmn'[i % 10]}{'aeio'[i // 10]}{'bcdfghklmn'[k]}e" for k in range(10)) for i in range(40)]
+    for rows in ([(i, text, "en", "a.example", 50) for i, text in enumerate(texts)], []):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.createDataFrame(rows, DOCUMENT.rsplit(",", 1)[0]).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(i, 1, 0) for i, *_ in rows], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        found = {r.doc_id: r.text for r in corpus_pipeline.run(spark, folder).collect()}
+        assert found == {i: text for i, text, *_ in rows}
+
+
 def test_near_duplicates_keep_rows_without_id_and_texts_that_share_one(spark):
     """Made-up rows."""
     text = " ".join(f"word{i}" for i in range(50))

@@ -43,6 +43,20 @@ def test_top_inner_products(table, vectors):
     assert got == _best(vectors, lambda a, b: int(np.floor(64 * a) @ np.floor(64 * b)), queries, 20)
 
 
+def test_products_of_large_components(spark):
+    """The largest scores need all 64 bits; a score beyond them is an error."""
+    large = {1: [200_000.0, 1.0], 2: [1.0, 2.0], 3: [2.0**25, 3.0], 4: [-2.0**25, 5.0], 5: [0.5, 0.25]}
+    rows = spark.createDataFrame(list(large.items()), "id long, vector array<double>")
+    got = defaultdict(list)
+    for r in top_inner_products(rows, rows, 4).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((-r.score, r.id))
+    products = {q: [(-sum(int(64 * x) * int(64 * y) for x, y in zip(large[q], v)), i) for i, v in large.items() if i != q] for q in large}
+    assert got == {q: sorted(found) for q, found in products.items()}
+    beyond = spark.createDataFrame([(1, [2.0**40]), (2, [2.0**30])], "id long, vector array<double>")
+    with pytest.raises(Exception, match="OverflowError"):
+        top_inner_products(beyond, beyond, 4).collect()
+
+
 def test_nearest_is_exact_at_factor_one_and_near_it_below(table, vectors):
     usable = {i: v for i, v in vectors.items() if v and v != [0.0] * 12}
     want = _best(usable, lambda a, b: round(float(a @ b / np.linalg.norm(a) / np.linalg.norm(b)), 12), range(0, 960, 50), 5)

@@ -15,23 +15,32 @@ from lodestar.llm.language_id import identify_languages, train_languages
 from lodestar.llm.line_templates import drop_recurring_lines
 from lodestar.llm.queries import TARGET_SHARES, rank_file
 from lodestar.llm.source_mixing import labelled_domains, mixing_rates
-from lodestar.session import scratch_path
+from lodestar.session import delete_scratch, scratch_path
 from lodestar.tables import load
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in none of the corpus's languages, and those without letters."""
-    model = train_languages(docs.selectExpr("doc_id AS id", "text", "lang AS language"))
-    texts = docs.selectExpr("doc_id AS id", "text", "lang AS declared", "source AS host")
-    rejected = identify_languages(texts, *model).where("not accepted").select(F.col("id").alias("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents in none of the corpus's languages, and those without letters.
+
+    Each text is judged by itself, also if several share an id or have none.  If no document names its language,
+    there is none to know and all stay.
+    """
+    languages, likelihoods = train_languages(docs.selectExpr("doc_id AS id", "text", "lang AS language"))
+    if not languages:
+        return docs
+    texts = docs.selectExpr("struct(doc_id, xxhash64(text) AS text) AS id", "text", "lang AS declared", "source AS host")
+    rejected = identify_languages(texts, languages, likelihoods).where("not accepted").select("id.doc_id", "id.text").alias("rejected")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id")) & (F.xxhash64("docs.text") == F.col("rejected.text"))
+    return docs.alias("docs").join(rejected, same, "left_anti").select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that recur across documents, and documents of which nothing else was left."""
-    shortened = drop_recurring_lines(docs).where(r"lines_dropped = 0 or text rlike '\\S'")
+    given = docs.withColumnRenamed("lines_dropped", "_given")  # a column of the documents' own may have that name
+    shortened = drop_recurring_lines(given).where(r"lines_dropped = 0 or text rlike '\\S'")
     n_chars = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return shortened.withColumn("n_chars", n_chars).select(docs.columns)
+    return (shortened.withColumn("n_chars", n_chars).drop("lines_dropped").withColumnRenamed("_given", "lines_dropped")
+            .select(docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +84,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the last one's result."""
-    docs = load(spark, sf_dir, "documents")
+    """Apply all stages to ``documents`` and return the last one's result.
+
+    What a stage wrote is deleted as soon as the next stage has been written.
+    """
+    docs, last = load(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if last:
+            delete_scratch(spark, last)
+        docs, last = spark.read.parquet(path), path
     return docs

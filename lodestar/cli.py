@@ -16,7 +16,7 @@ from lodestar.session import build_session
 
 
 def _jobs():
-    from lodestar.plans import access, crawl, flights, ngrams, posts, searches, songs, web_sessions
+    from lodestar.plans import access, access_load, crawl, flights, ngrams, posts, searches, songs, web_sessions
     return {
         "airline_delay_report": (flights.run_airline_delay_report, [("input_path", "flights CSV with header")],
                                  {"k": 20, "penalty": 300.0, "arrival_key": "origin"}),
@@ -30,6 +30,7 @@ def _jobs():
                                    {"start_year": 2004, "end_year": 9999}),
         "daily_top_uris": (access.run_daily_top_uris, [("input_path", "access-log text")],
                            {"ordering": "num_requests", "k": 10, "offset": "shifted"}),
+        "access_log_load": (access_load.run_access_log_load, [("input_path", "access-log text")], {}),
         "last_web_action": (web_sessions.run_last_web_action,
                             [("server_log_path", "application-log archive lines"),
                              ("client_events_path", "client events JSON lines"),
@@ -60,6 +61,7 @@ SUMMARIES = {
     "searches_by_age": "searches and average query word length per ten-year age bucket",
     "ngram_word_frequencies": "case-folded word frequencies over a year range, with dictionary totals",
     "daily_top_uris": "daily requests and bytes of non-image pages, with each day's top pages",
+    "access_log_load": "typed table of requests by UTC date, and the lines that can't be loaded",
     "last_web_action": "each person's last client event in sessions that overlap a server session",
     "hottest_song_by_decade": "the song with the highest hotness in each decade",
     "top_density_songs": "songs with the most analysed segments per second",

@@ -37,9 +37,11 @@ def request_payloads(log: DataFrame, tag: str = REQUEST_TAG) -> DataFrame:
     """
     kept = log.where(F.contains(F.col("message"), F.lit(tag)))
     payload = F.substring(F.replace(F.col("message"), F.lit("\t"), F.lit(": ")), len(tag) + 1, 1 << 30)
-    # As the only element of an array, an object with text after it is not valid.
-    alone = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{schemas.REQUEST_PAYLOAD}>>")
-    parsed = kept.select("id", F.when(F.size(alone) == 1, alone[0]).alias("_j"))
+    # Text after an object makes it invalid as the only element of an array or, if it closes the array, as a field.
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{schemas.REQUEST_PAYLOAD}>>", strict)
+    field = F.from_json(F.concat(F.lit('{"x":'), payload, F.lit("}")), "x map<string,string>", strict)["x"]
+    parsed = kept.select("id", F.when((F.size(alone) == 1) & field.isNotNull(), alone[0]).alias("_j"))
     return parsed.select("id", "_j.user_id", "_j.timestamp", "_j.controller", "_j.action",
                          iso_to_millis("_j.timestamp").alias("unix_time"))
 

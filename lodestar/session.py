@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     # Per-group top lists of any usual length keep their limit within each task.
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     "spark.ui.enabled": "false",
+    # Checkpoints go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -14,6 +14,24 @@ CLF_LINE_PATTERN = (
 _FIELDS = ("addr", "logname", "user", "time", "method", "uri", "proto", "status", "bytes")
 
 
+def access_log_fields(line: Column) -> Column:
+    """The nine fields of a log line as an array of text, or an array of another length if the line does not parse.
+
+    The line is matched once: the fields are written one below the other and then split.  A line that has line
+    breaks of its own is taken apart field by field.
+    """
+    below = F.split(F.regexp_replace(line, CLF_LINE_PATTERN, "\n".join(f"${i}" for i in range(1, 10))), "\n", -1)
+    single = F.array(*[F.regexp_extract(line, CLF_LINE_PATTERN, i) for i in range(1, 10)])
+    return (F.when(~F.contains(line, F.lit("\n")), below)
+            .when(line.rlike(CLF_LINE_PATTERN), single).otherwise(F.array().cast("array<string>")))
+
+
+def request_columns(fields: Column) -> list[Column]:
+    """Typed columns of a line's nine fields."""
+    return [(fields[i].try_cast("int") if name in ("status", "bytes") else fields[i]).alias(name)
+            for i, name in enumerate(_FIELDS)]
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse raw log lines into typed request records.
 
@@ -21,21 +39,13 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     non-numeric bytes) give no row.  ``status`` and ``bytes`` are ints; ``'-'``
     bytes, or a value beyond int range, become null.
     """
-    line = F.col(line_col)
-    parsed = lines.where(line.rlike(CLF_LINE_PATTERN))
-    cols: list[Column] = []
-    for i, name in enumerate(_FIELDS, start=1):
-        value = F.regexp_extract(line, CLF_LINE_PATTERN, i)
-        if name in ("status", "bytes"):
-            value = value.try_cast("int")
-        cols.append(value.alias(name))
-    return parsed.select(*cols)
+    fields = lines.select(access_log_fields(F.col(line_col)).alias("_fields"))
+    return fields.where(F.size("_fields") == len(_FIELDS)).select(*request_columns(F.col("_fields")))
 
 
 def read_access_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read plain or compressed (gzip, bzip2) log files and parse them.
 
-    gzip files cannot be split, so each is one task; parsing happens after the
-    read and spreads across the session's partitions.
+    gzip files cannot be split, so each is read and parsed by one task.
     """
     return parse_access_log(spark.read.text(paths).withColumnRenamed("value", "line"))

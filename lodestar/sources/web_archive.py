@@ -36,8 +36,10 @@ _SKIPPED = (None,) * (len(_ARROW_SCHEMA) - 1) + (True,)
 
 _SIGNATURE = b"\x1f\x8b\x08"
 _PIECE = 1 << 16
+# Addresses begin with a scheme, as in http://example.com/ and dns:example.com.
+_ADDRESS = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
 # Stricter than ``parse_header``, as it is looked for in pages, whose lines may begin with an address too.
-_INNER_HEADER = re.compile(rb"(?m)^[a-z]+://\S+ [0-9a-fA-F.:]+ \d{8,14} [^\n]* \d+\r?$")
+_INNER_HEADER = re.compile(rb"(?m)^[a-z][a-z0-9+.-]*:\S+ [0-9a-fA-F.:]+ \d{8,14} [^\n]* \d+\r?$")
 
 
 def _open(path: str):
@@ -67,7 +69,9 @@ def parse_header(line: bytes):
 
 
 def split_http(content: bytes):
-    """``(status_code, body)`` of an archived HTTP response."""
+    """``(status_code, body)`` of an archived HTTP response; what is none, as a ``dns:`` record, is all body."""
+    if not content.startswith(b"HTTP/"):
+        return None, content.decode("utf-8", "replace")
     sep = content.find(b"\r\n\r\n")
     cut = 4
     if sep < 0:
@@ -201,7 +205,7 @@ def _header(line: bytes):
         fields = parse_header(line)
     except ValueError:
         return None
-    return fields if line.endswith(b"\n") and fields[-1] >= 0 and "://" in fields[0] else None
+    return fields if line.endswith(b"\n") and fields[-1] >= 0 and _ADDRESS.match(fields[0]) else None
 
 
 def iter_records(stream) -> Iterator[tuple | None]:

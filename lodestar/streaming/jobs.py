@@ -1,5 +1,5 @@
 """Streaming versions of the daily traffic report, hourly status counts,
-per-state keyword rates and client sessions.
+per-state keyword rates, client sessions and last web actions.
 
 Each ``start_*`` function starts a streaming query over ``source`` (a folder
 where input files arrive) that keeps result tables below ``state_dir``;
@@ -24,9 +24,12 @@ from lodestar.operators.sessions import sessionize
 from lodestar.plans.access import daily_report
 from lodestar.plans.posts import DEFAULT_KEYWORDS
 from lodestar.sources.access_log import parse_access_log
-from lodestar.streaming.tables import latest_group_per_key, latest_values, read_log, write_batch
+from lodestar.plans import web_sessions
+from lodestar.sources.app_log import split_app_log
+from lodestar.streaming.tables import CurrentTable, read_log, write_batch
 
-_USER_BUCKETS = 64
+# Parts into which tables of people, pages and events are divided; a batch rewrites those that it touches.
+_BUCKETS = 64
 # Folder name of requests whose time can't be read; an empty name would read back as null.
 _NO_DATE = "none"
 
@@ -36,7 +39,9 @@ _REPORT = ("date string, num_requests bigint, num_bytes bigint, "
            "top_uris array<struct<uri: string, num_requests: bigint, num_bytes: bigint>>")
 _STATUS_COUNTS = "hour string, status int, requests bigint, bytes bigint"
 _KEYWORD_RATE = "us_state string, num_coffee_tweets bigint, num_tweets bigint"
-_SESSIONS = "user string, start_ms bigint, end_ms bigint, events bigint, bucket int"
+_SESSIONS = "user string, start_ms bigint, end_ms bigint, events bigint"
+_ACTIONS = "iso_time string, user_email string, event string, unix_time bigint, session_id string"
+_BOTH_SIDES = "id string, user_id string, unix_time bigint, _p string, _t bigint, _n string, referrer string, url string, bucket int"
 
 
 def _stream(spark: SparkSession, source: str, schema: str, fmt: str, max_files: int | None) -> DataFrame:
@@ -60,38 +65,37 @@ def start_daily_top_uris(spark: SparkSession, source: str, state_dir: str, fmt:
                          available_now: bool = False) -> StreamingQuery:
     """Keep the daily top-pages report current.
 
-    State is the request and byte total per ``(date, uri)``.  For every batch the
-    changed totals are appended to ``pages`` (partitioned by date) and the report
-    rows of the touched dates are recomputed from ``pages`` and appended to
-    ``report``.
+    State is the request and byte total per ``(date, uri)``.  Every batch replaces the
+    changed totals in the table ``pages`` and then the touched dates in the table
+    ``report``, which is computed from them.
     """
     lines = _stream(spark, source, "line string", fmt, max_files)
     req = parse_access_log(lines)
     dated = with_clf_seconds(req, shifted="_s").select(
         utc_date_from_seconds("_s").alias("date"), "uri", "bytes").where(is_page_request("uri"))
     counts = dated.groupBy("date", "uri").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b"))
-    pages_dir, report_dir = f"{state_dir}/pages", f"{state_dir}/report"
+    pages = CurrentTable(spark, f"{state_dir}/pages", _PAGES, ["date", "uri"], ["date"], _BUCKETS)
+    report = _report_table(spark, state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is used twice; keep it instead of re-running it.  Rebalancing
-        # gives a small date one file and divides a large one over several tasks.
-        batch = batch.withColumn("date", F.coalesce("date", F.lit(_NO_DATE))).hint("rebalance", "date").persist()
+        # The micro-batch is used several times; keep it instead of re-running it.
+        batch = batch.withColumn("date", F.coalesce("date", F.lit(_NO_DATE))).persist()
         try:
-            write_batch(batch, pages_dir, batch_id, ["date"])
+            pages.replace(batch, batch.select("date", "uri"), batch_id)
             touched = batch.select("date").distinct()
-            log = read_log(spark, pages_dir, _PAGES)
-            pages = latest_values(log.join(touched, "date", "left_semi"), ["date", "uri"], ["n", "b"])
-            report = daily_report(pages, ordering, k)
-            write_batch(report, report_dir, batch_id)
+            report.replace(daily_report(pages.read().join(touched, "date", "left_semi"), ordering, k), touched, batch_id)
         finally:
             batch.unpersist()
 
     return _start(counts, state_dir, handle, "daily_top_uris", available_now)
 
 
+def _report_table(spark: SparkSession, state_dir: str) -> CurrentTable:
+    return CurrentTable(spark, f"{state_dir}/report", _REPORT, ["date"])
+
+
 def current_daily_top_uris(spark: SparkSession, state_dir: str) -> DataFrame:
-    log = read_log(spark, f"{state_dir}/report", _REPORT)
-    rows = latest_values(log, ["date"], ["num_requests", "num_bytes", "top_uris"])
+    rows = _report_table(spark, state_dir).read()
     return rows.select(F.when(F.col("date") != _NO_DATE, F.col("date")).alias("date"),
                        "num_requests", "num_bytes", "top_uris")
 
@@ -106,12 +110,26 @@ def start_status_counts(spark: SparkSession, source: str, state_dir: str, fmt: s
     hourly = (req.select(F.substring(utc_text_from_seconds("_s"), 1, 13).alias("hour"), "status", "bytes")
               .groupBy("hour", "status").agg(F.count(F.lit(1)).alias("requests"),
                                              F.sum("bytes").cast("long").alias("bytes")))
-    out = f"{state_dir}/status_counts"
-    return _start(hourly, state_dir, lambda b, i: write_batch(b, out, i), "status_counts", available_now)
+    return _start(hourly, state_dir, _replacing(_status_table(spark, state_dir)), "status_counts", available_now)
+
+
+def _replacing(table: CurrentTable):
+    """Puts each batch's rows in place of those with the same keys."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            table.replace(batch, batch.select(table.owner), batch_id)
+        finally:
+            batch.unpersist()
+    return handle
+
+
+def _status_table(spark: SparkSession, state_dir: str) -> CurrentTable:
+    return CurrentTable(spark, f"{state_dir}/status_counts", _STATUS_COUNTS, ["hour", "status"])
 
 
 def current_status_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_values(read_log(spark, f"{state_dir}/status_counts", _STATUS_COUNTS), ["hour", "status"], ["requests", "bytes"])
+    return _status_table(spark, state_dir).read()
 
 
 # ------------------------------------------------------------ keyword rate
@@ -126,13 +144,15 @@ def start_keyword_rate(spark: SparkSession, source: str, state_dir: str, fmt: st
                       keyword_flag("text", keywords).alias("flag"), "text").where(F.col("us_state").isNotNull())
     agg = rows.groupBy("us_state").agg(F.sum("flag").cast("long").alias("num_coffee_tweets"),
                                        F.count("text").alias("num_tweets"))
-    out = f"{state_dir}/keyword_rate"
-    return _start(agg, state_dir, lambda b, i: write_batch(b, out, i), "keyword_rate", available_now)
+    return _start(agg, state_dir, _replacing(_rate_table(spark, state_dir)), "keyword_rate", available_now)
+
+
+def _rate_table(spark: SparkSession, state_dir: str) -> CurrentTable:
+    return CurrentTable(spark, f"{state_dir}/keyword_rate", _KEYWORD_RATE, ["us_state"], buckets=1)
 
 
 def current_keyword_rate(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = latest_values(read_log(spark, f"{state_dir}/keyword_rate", _KEYWORD_RATE), ["us_state"],
-                         ["num_coffee_tweets", "num_tweets"])
+    rows = _rate_table(spark, state_dir).read()
     pct = F.when(F.col("num_tweets") > 0, F.lit(100.0) * F.col("num_coffee_tweets") / F.col("num_tweets"))
     return rows.select("us_state", "num_coffee_tweets", "num_tweets", pct.alias("pct_coffee_tweets"))
 
@@ -167,16 +187,14 @@ def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt:
     events are first sessionized among themselves; the resulting intervals are
     merged with the current sessions of the same people (a late event can
     extend a session or join two into one; it never splits one), and each
-    touched person's new session set is appended to ``sessions`` (partitioned by
-    a hash bucket of the person).  No event history is re-read: the work per batch grows with
+    touched person's sessions in the table ``sessions`` are replaced.  No event history is re-read: the work per batch grows with
     the touched people's sessions, not with their events.
     """
     events = _stream(spark, source, schemas.CLIENT_EVENTS, fmt, max_files)
     kept = (events.where(F.contains(F.col("_p"), F.lit("@")) & F.col("_n").isNotNull())
             .dropDuplicates(["_p", "_t", "_n", "referrer", "url"]))
-    sessions_dir = f"{state_dir}/sessions"
+    sessions = _session_table(spark, state_dir)
     gap_ms = gap_minutes * 60_000
-    bucket = F.pmod(F.xxhash64("user"), F.lit(_USER_BUCKETS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = sessionize(batch.withColumn("unix_time", F.col("_t") * 1000), "_p", "unix_time", gap_ms,
@@ -184,26 +202,77 @@ def start_client_sessions(spark: SparkSession, source: str, state_dir: str, fmt:
         fresh = (new.groupBy(F.col("_p").alias("user"), "session_index")
                  .agg(F.min("unix_time").alias("start_ms"), F.max("unix_time").alias("end_ms"),
                       F.count(F.lit(1)).alias("events"))
-                 .drop("session_index").withColumn("bucket", bucket)).persist()
+                 .drop("session_index")).persist()
         try:
-            people = fresh.select("bucket", "user").distinct()
-            buckets = [r[0] for r in people.select("bucket").distinct().collect()]
-            # Only versions of earlier batches: a replayed batch ignores its own partial output.
-            earlier = read_log(spark, sessions_dir, _SESSIONS).where(
-                F.col("bucket").isin(buckets) & (F.col("batch_id") < F.lit(batch_id)))
-            current = latest_group_per_key(earlier.join(people, ["bucket", "user"], "left_semi"), ["user"])
-            intervals = fresh.unionByName(current.select(*fresh.columns))
-            merged = merge_sessions(intervals, gap_ms).withColumn("bucket", bucket)
-            write_batch(merged.repartition("bucket"), sessions_dir, batch_id, ["bucket"])
+            people = fresh.select("user").distinct()
+            intervals = fresh.unionByName(sessions.before(people, batch_id))
+            sessions.replace(merge_sessions(intervals, gap_ms), people, batch_id)
         finally:
             fresh.unpersist()
 
     return _start(kept, state_dir, handle, "client_sessions", available_now, output_mode="append")
 
 
+def _session_table(spark: SparkSession, state_dir: str) -> CurrentTable:
+    return CurrentTable(spark, f"{state_dir}/sessions", _SESSIONS, ["user"], buckets=_BUCKETS)
+
+
 def current_client_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Each person's latest session set, numbered from 1 in time order."""
-    rows = latest_group_per_key(read_log(spark, f"{state_dir}/sessions", _SESSIONS), ["user"])
+    """Each person's sessions, numbered from 1 in time order."""
+    rows = _session_table(spark, state_dir).read()
     numbered = rows.withColumn("session_index", F.row_number().over(
         Window.partitionBy("user").orderBy("start_ms")).cast("int"))
     return numbered.select("user", "session_index", "start_ms", "end_ms", "events")
+
+
+# ------------------------------------------------------------ last web actions
+
+def start_last_web_action(spark: SparkSession, server_source: str, client_source: str, id_translation: DataFrame,
+                          state_dir: str, fmt: str = "parquet", tag: str = web_sessions.REQUEST_TAG,
+                          gap_minutes: int = web_sessions.GAP_MINUTES, max_files: int | None = None,
+                          available_now: bool = False) -> StreamingQuery:
+    """Keep each person's last web action current while server lines and client events arrive.
+
+    Both sides are one stream.  What arrives is added to the log ``events``; for the people whom a batch touches,
+    on either side, the action is then found anew from all their events, and their row in the table ``actions`` is
+    replaced or, if none holds any more, removed.  So neither the order of events nor the ends of batches matter,
+    and repeated deliveries count once.  The work per batch grows with the events of the people it touches.
+    """
+    lines = _stream(spark, server_source, "line string", fmt, max_files)
+    server = (web_sessions.request_payloads(split_app_log(lines), tag).where("user_id IS NOT NULL AND unix_time IS NOT NULL")
+              .select("id", "user_id", "unix_time"))
+    events = _stream(spark, client_source, schemas.CLIENT_EVENTS, fmt, max_files)
+    client = events.where(F.contains(F.col("_p"), F.lit("@")) & F.col("_n").isNotNull())
+    both = server.unionByName(client, allowMissingColumns=True).withColumn(
+        "bucket", F.pmod(F.xxhash64(F.coalesce("user_id", "_p")), F.lit(_BUCKETS)).cast("int"))
+    ids = id_translation.select("email", "id").distinct()
+    actions = _action_table(spark, state_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.hint("rebalance", "bucket"), f"{state_dir}/events", batch_id, ["bucket"])
+        log = read_log(spark, f"{state_dir}/events", _BOTH_SIDES).where(F.col("batch_id") <= F.lit(batch_id))
+        new = log.where(F.col("batch_id") == F.lit(batch_id))
+        seen = new.where("user_id IS NOT NULL").select(F.col("user_id").alias("id")).distinct()
+        people = (new.where("_p IS NOT NULL").select(F.col("_p").alias("user_email"))
+                  .union(ids.join(seen, "id").select("email")).distinct().persist())
+        try:
+            users = ids.join(people, F.col("email") == F.col("user_email")).select(F.col("id").alias("user_id")).distinct()
+            of_server = web_sessions.server_sessions(log.where("user_id IS NOT NULL").join(users, "user_id", "left_semi"), gap_minutes)
+            of_client = web_sessions.client_sessions(
+                log.join(people, F.col("_p") == F.col("user_email"), "left_semi"), gap_minutes)
+            pairs = web_sessions.overlapping_sessions(web_sessions.both_session_bounds(of_server, of_client), ids)
+            found = web_sessions.last_web_action(web_sessions.web_session_events(of_client, pairs))
+            actions.replace(found, people, batch_id)
+        finally:
+            people.unpersist()
+
+    return _start(both, state_dir, handle, "last_web_action", available_now, output_mode="append")
+
+
+def _action_table(spark: SparkSession, state_dir: str) -> CurrentTable:
+    return CurrentTable(spark, f"{state_dir}/actions", _ACTIONS, ["user_email"])
+
+
+def current_last_web_action(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Each person's last web action, as ``last_web_action`` finds it in all that has arrived."""
+    return _action_table(spark, state_dir).read()

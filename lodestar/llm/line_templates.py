@@ -56,9 +56,10 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, depth: i
              .select("_id", F.col("pos").alias("_place"), F.explode(line_keys(F.col("col"), depth, long_line)).alias("_key"))
              .select("_id", "_place", F.col("_key.leaf").alias("_leaf"), F.col("_key.exact").alias("_exact")).checkpoint())
     least = F.when(F.col("_exact") == 0, min_documents).otherwise(2)
+    # Checkpointed, as Spark spreads a very common line over several tasks only if this side is no aggregate.
     frequent = (lines.groupBy("_leaf", "_exact", "_id").agg(F.lit(1).alias("_one"))
                 .groupBy("_leaf", "_exact").agg(F.count(F.lit(1)).alias("_documents"), F.min("_id").alias("_first"))
-                .where(F.col("_documents") >= least).select("_leaf", "_exact", "_first"))
+                .where(F.col("_documents") >= least).select("_leaf", "_exact", "_first").checkpoint())
     marked = lines.join(frequent, ["_leaf", "_exact"]).where("_id > _first").select("_id", "_place").distinct()
     words = (marked.groupBy("_id", (F.col("_place") / 64).cast("int").alias("_word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, _place % 64)")).alias("_bits"), F.count(F.lit(1)).alias("_n")))

@@ -9,6 +9,7 @@ several subsets are counted in one pass with conditional sums.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,16 +166,18 @@ def sentiment_word_associations(posts: DataFrame, lists: WordLists = DEFAULT_LIS
 
 def top_words(posts: DataFrame, min_share: float = 0.005, max_share: float = 0.0025) -> DataFrame:
     """Heavy-hitter words: every word with at least ``min_share`` of all word
-    occurrences, none below ``max_share``, with their counts.
+    occurrences, none below ``max_share``, with their estimated counts.
 
-    Counting is exact and partially aggregated per task, so memory per task is
-    bounded by the words a task sees and spills beyond that; the cut between the
-    two shares lies halfway.
+    Each task keeps a frequent-items sketch, and sketches are merged, so memory depends on the shares asked for
+    and not on the number of different words.  A sketch of m items is off by at most 3.5 / m of all occurrences;
+    here that is a seventh of the distance between the two shares, and the cut between them lies halfway.
     """
-    totals = word_totals(posts.select(words_from_text("text").alias("words")), "words", 1)
-    with_total = totals.crossJoin(F.broadcast(totals.agg(F.sum("occurrences").alias("_w"))))
+    tracked = ceil(3.5 * 7 / (min_share - max_share))
+    words = posts.select(F.explode(words_from_text("text")).alias("word"))
+    sketched = words.agg(F.expr(f"approx_top_k(word, {ceil(1 / max_share)}, {tracked})").alias("top"), F.count("word").alias("_w"))
     cut = (min_share + max_share) / 2.0
-    return with_total.where(F.col("occurrences") >= F.lit(cut) * F.col("_w")).select("word", "occurrences")
+    return (sketched.select("_w", F.inline("top").alias("word", "occurrences"))
+            .where(F.col("occurrences") >= F.lit(cut) * F.col("_w")).select("word", "occurrences"))
 
 
 # ---------------------------------------------------------------- table entries

@@ -8,6 +8,7 @@ computed partially in every task, however large the group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
@@ -20,6 +21,11 @@ from pyspark.sql.types import StructType
 _ROWS_OUT = 4096
 
 
+def _same(value: object) -> object:
+    """The value of a key, with one NaN for all: they are equal to Spark, but to Python only if they are one object."""
+    return math.nan if value != value else value
+
+
 def rows_per_group(df: DataFrame, group: Sequence[str], fn: Callable[[Iterator[tuple]], Iterable[tuple]],
                    result: str, order: Sequence[str | Column] = ()) -> DataFrame:
     """All rows that ``fn`` makes from each group, beside the group's key.
@@ -35,7 +41,7 @@ def rows_per_group(df: DataFrame, group: Sequence[str], fn: Callable[[Iterator[t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        made = (key + tuple(out) for key, members in groupby(values, lambda row: row[:n_keys])
+        made = (key + tuple(out) for key, members in groupby(values, lambda row: tuple(map(_same, row[:n_keys])))
                 for out in fn(row[n_keys:] for row in members))
         while chunk := list(islice(made, _ROWS_OUT)):
             yield pa.RecordBatch.from_arrays(

@@ -1,9 +1,8 @@
 """On-time flight records: worst airports, carriers ranked after removing airport
 effects, and delay summaries.
 
-The per-airport averages are small aggregates joined back to the flights; the
-adaptive planner turns those joins into broadcasts when the aggregates are small
-and falls back to shuffled joins (with skew splitting) when they are not.
+Flights are reduced to sums per route first.  The per-airport averages follow from
+these and are joined back to the routes, not to the flights.
 """
 
 from __future__ import annotations
@@ -14,49 +13,65 @@ from pyspark.sql import functions as F
 from lodestar import schemas, tables
 from lodestar.functions.labels import null_to
 from lodestar.operators.ranking import top_k
+from lodestar.session import checkpoint_root
 from lodestar.sources.text import read_csv, write_tsv
 
 DEFAULT_PENALTY = 300.0
 
 
-def _delays(flights: DataFrame, penalty: float) -> DataFrame:
-    return flights.select(
-        "unique_carrier", "origin_airport_id", "dest_airport_id",
-        null_to("dep_delay_new", 0.0).alias("dep"),
-        null_to("arr_delay_new", penalty).alias("arr"))
+def route_sums(flights: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """``(unique_carrier, origin_airport_id, dest_airport_id, n, dep, arr)``: flights and summed delays.
 
+    A missing departure delay counts 0, a missing arrival delay ``penalty`` minutes.  All results of the
+    flights job follow from these sums, so flights are read once and joins touch routes only.
+    """
+    return flights.groupBy("unique_carrier", "origin_airport_id", "dest_airport_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(null_to("dep_delay_new", 0.0)).alias("dep"),
+        F.sum(null_to("arr_delay_new", penalty)).alias("arr"))
+
+
+def _mean_by_airport(routes: DataFrame, key: str, delay: str, name: str) -> DataFrame:
+    return routes.groupBy(F.col(key).alias("airport")).agg((F.sum(delay) / F.sum("n")).alias(name))
 
-def departure_averages(flights: DataFrame) -> DataFrame:
-    """``(airport, avg_departure_delay)`` by origin; a missing delay counts 0."""
-    return (_delays(flights, DEFAULT_PENALTY).groupBy(F.col("origin_airport_id").alias("airport"))
-            .agg(F.avg("dep").alias("avg_departure_delay")))
 
+def _departure_averages(routes: DataFrame) -> DataFrame:
+    """``(airport, avg_departure_delay)`` by origin."""
+    return _mean_by_airport(routes, "origin_airport_id", "dep", "avg_departure_delay")
 
-def arrival_averages(flights: DataFrame, penalty: float = DEFAULT_PENALTY,
-                     arrival_key: str = "origin") -> DataFrame:
-    """``(airport, avg_arrival_delay)``; a missing delay costs ``penalty`` minutes.
+
+def _arrival_averages(routes: DataFrame, arrival_key: str) -> DataFrame:
+    """``(airport, avg_arrival_delay)``.
 
     Grouped by the flight's origin (``arrival_key='origin'``, the report's
     long-standing behaviour) or by its destination (``arrival_key='dest'``).
     """
     key = {"origin": "origin_airport_id", "dest": "dest_airport_id"}[arrival_key]
-    return (_delays(flights, penalty).groupBy(F.col(key).alias("airport"))
-            .agg(F.avg("arr").alias("avg_arrival_delay")))
+    return _mean_by_airport(routes, key, "arr", "avg_arrival_delay")
+
+
+def _worst(averages: DataFrame, delay: str, k: int) -> DataFrame:
+    ranked = top_k(averages, k, [F.col(delay).desc(), F.col("airport").asc_nulls_first()])
+    return ranked.select(F.col("rank").cast("int"), "airport", delay)
 
 
 def worst_departures(flights: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` origins with the highest average departure delay, ranked."""
-    avgs = departure_averages(flights)
-    ranked = top_k(avgs, k, [F.col("avg_departure_delay").desc(), F.col("airport").asc_nulls_first()])
-    return ranked.select(F.col("rank").cast("int"), "airport", "avg_departure_delay")
+    return _worst(_departure_averages(route_sums(flights)), "avg_departure_delay", k)
 
 
 def worst_arrivals(flights: DataFrame, k: int = 20, penalty: float = DEFAULT_PENALTY,
                    arrival_key: str = "origin") -> DataFrame:
     """The ``k`` airports with the highest average arrival delay, ranked."""
-    avgs = arrival_averages(flights, penalty, arrival_key)
-    ranked = top_k(avgs, k, [F.col("avg_arrival_delay").desc(), F.col("airport").asc_nulls_first()])
-    return ranked.select(F.col("rank").cast("int"), "airport", "avg_arrival_delay")
+    return _worst(_arrival_averages(route_sums(flights, penalty), arrival_key), "avg_arrival_delay", k)
+
+
+def _ranked_carriers(routes: DataFrame, arrival_key: str) -> DataFrame:
+    # The mean of arr - A - D over a route's n flights is (sum arr - n*A - n*D) / n.
+    dep = _departure_averages(routes).withColumnRenamed("airport", "origin_airport_id")
+    arr = _arrival_averages(routes, arrival_key).withColumnRenamed("airport", "dest_airport_id")
+    matched = routes.join(dep, "origin_airport_id").join(arr, "dest_airport_id")
+    excess = F.col("arr") - F.col("n") * (F.col("avg_arrival_delay") + F.col("avg_departure_delay"))
+    return matched.groupBy("unique_carrier").agg((F.sum(excess) / F.sum("n")).alias("normalized_arrival_delay"))
 
 
 def ranked_carriers(flights: DataFrame, penalty: float = DEFAULT_PENALTY,
@@ -68,26 +83,21 @@ def ranked_carriers(flights: DataFrame, penalty: float = DEFAULT_PENALTY,
     score is the mean of ``arr - avg_arrival_delay - avg_departure_delay`` over
     its matched flights.  Flights without a match on either side drop out.
     """
-    # Flights are first reduced to one row per (carrier, origin, dest) route, so
-    # the joins with the airport averages touch routes, not individual flights:
-    # the mean of arr - A - D over a route's n flights is (sum arr - n*A - n*D) / n.
-    routes = (_delays(flights, penalty).groupBy("unique_carrier", "origin_airport_id", "dest_airport_id")
-              .agg(F.sum("arr").alias("_arr"), F.count(F.lit(1)).alias("_n")))
-    dep = departure_averages(flights).withColumnRenamed("airport", "origin_airport_id")
-    arr = arrival_averages(flights, penalty, arrival_key).withColumnRenamed("airport", "dest_airport_id")
-    matched = routes.join(dep, "origin_airport_id").join(arr, "dest_airport_id")
-    excess = F.col("_arr") - F.col("_n") * (F.col("avg_arrival_delay") + F.col("avg_departure_delay"))
-    return matched.groupBy("unique_carrier").agg(
-        (F.sum(excess) / F.sum("_n")).alias("normalized_arrival_delay"))
+    return airline_delay_report(flights, penalty=penalty, arrival_key=arrival_key)["ranked_carriers"]
 
 
 def airline_delay_report(flights: DataFrame, k: int = 20, penalty: float = DEFAULT_PENALTY,
                          arrival_key: str = "origin") -> dict[str, DataFrame]:
-    """The three outputs of the flights job, sharing one scan of the input."""
+    """The three outputs of the flights job.
+
+    The flights are read once, when this is called: their route sums are kept as a checkpoint.
+    """
+    checkpoint_root(flights.sparkSession)
+    routes = route_sums(flights, penalty).checkpoint()
     return {
-        "worst_departures": worst_departures(flights, k),
-        "worst_arrivals": worst_arrivals(flights, k, penalty, arrival_key),
-        "ranked_carriers": ranked_carriers(flights, penalty, arrival_key),
+        "worst_departures": _worst(_departure_averages(routes), "avg_departure_delay", k),
+        "worst_arrivals": _worst(_arrival_averages(routes, arrival_key), "avg_arrival_delay", k),
+        "ranked_carriers": _ranked_carriers(routes, arrival_key),
     }
 
 
@@ -165,13 +175,10 @@ def run_airline_delay_report(spark: SparkSession, input_path: str, output_path:
     """Read flights CSV (with header) and write the three outputs as TSV folders
     ``worst_departures``, ``worst_arrivals`` and ``ranked_carriers`` below
     ``output_path``."""
-    flights = read_csv(spark, input_path, schemas.FLIGHTS, header=True).persist()
-    try:
-        out = airline_delay_report(flights, k, penalty, arrival_key)
-        write_tsv(out["worst_departures"].orderBy("rank").drop("rank"), f"{output_path}/worst_departures", replace=replace)
-        write_tsv(out["worst_arrivals"].orderBy("rank").drop("rank"), f"{output_path}/worst_arrivals", replace=replace)
-        write_tsv(out["ranked_carriers"].orderBy(F.col("normalized_arrival_delay").asc(),
-                                                 F.col("unique_carrier").asc_nulls_first()),
-                  f"{output_path}/ranked_carriers", replace=replace)
-    finally:
-        flights.unpersist()
+    flights = read_csv(spark, input_path, schemas.FLIGHTS, header=True)
+    out = airline_delay_report(flights, k, penalty, arrival_key)
+    write_tsv(out["worst_departures"].orderBy("rank").drop("rank"), f"{output_path}/worst_departures", replace=replace)
+    write_tsv(out["worst_arrivals"].orderBy("rank").drop("rank"), f"{output_path}/worst_arrivals", replace=replace)
+    write_tsv(out["ranked_carriers"].orderBy(F.col("normalized_arrival_delay").asc(),
+                                             F.col("unique_carrier").asc_nulls_first()),
+              f"{output_path}/ranked_carriers", replace=replace)

@@ -30,3 +30,25 @@ def test_long_top_lists_are_limited_before_the_shuffle(spark):
     df = spark.range(10_000).selectExpr("id % 2 AS g", "id")
     plan = top_k_per_group(df, ["g"], 2000, [df["id"]])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_a_word_of_most_pages_is_spread_over_tasks(spark):
+    """Made-up pages that all share one word; the join on words then divides that word's rows."""
+    from lodestar.plans.crawl import page_keywords
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    letters = "abcdefghij"
+    own = ["".join(letters[int(d)] for d in f"{i:05}") for i in range(6000)]
+    pages = spark.createDataFrame([(f"http://h/{w}", f"<p>{'common ' * 9}{w}</p>") for w in own], "url string, html string").repartition(8)
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = page_keywords(pages)
+        assert {r.word for r in found.where("rank = 1").collect()} == set(own)
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -95,10 +95,12 @@ def test_read_web_archive(spark):
         out.write(_record("http://h/2013/02/13/x", "192.0.2.1", "20240601000001", "text/html; charset=utf-8", 200,
                           "<p>café line\nnext</p>".encode()))
         out.write(_record("http://h/bin", "192.0.2.2", "20240601000002", "image/png", 404, b"\x89PNG\r\n\x00\x01"))
+        out.write(gzip.compress(b"dns:h 192.0.2.4 20240601000004 text/dns 9\n192.0.2.1\n"))
     with open(os.path.join(folder, "b.arc"), "wb") as out:
         out.write(gzip.decompress(_record("http://h/plain", "192.0.2.3", "20240601000003", "text/html", 200,
                                           b"<p>hello</p>")))
-    rows = sorted(tuple(r) for r in read_web_archive(spark, folder).collect())
+    *rows, address = sorted(tuple(r) for r in read_web_archive(spark, folder).collect())
+    assert address[2:] == ("text/dns", None, "192.0.2.4", "dns:h", "192.0.2.1")
     assert [(r[5], r[2], r[3]) for r in rows] == [
         ("http://h/2013/02/13/x", "text/html; charset=utf-8", 200),
         ("http://h/bin", "image/png", 404), ("http://h/plain", "text/html", 200)]

@@ -80,3 +80,9 @@ def test_intensifiers_strengthen_negative_words_too(spark):
     posts = spark.createDataFrame([(str(i), text) for i, text in enumerate(expected)], "id_str string, text string")
     scores = dict(post_sentiment_scores(posts, intensify="magnitude").collect())
     assert [scores[str(i)] for i in range(len(expected))] == list(expected.values())
+
+
+def test_nan_keys_are_one_group(spark):
+    rows = spark.createDataFrame([(float("nan"), 1), (float("nan"), 2), (1.0, 3), (None, 4), (None, 5)], "key double, n int")
+    got = value_per_group(rows, ["key"], lambda members: sum(n for n, in members), "total long").collect()
+    assert sorted((str(r.key), r.total) for r in got) == [("1.0", 3), ("None", 9), ("nan", 3)]

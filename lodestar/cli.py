@@ -16,7 +16,7 @@ from lodestar.session import build_session
 
 
 def _jobs():
-    from lodestar.plans import access, access_load, artists, crawl, flights, ngrams, posts, searches, songs, web_sessions
+    from lodestar.plans import access, access_load, artists, crawl, flights, models, ngrams, posts, searches, songs, web_sessions
     return {
         "airline_delay_report": (flights.run_airline_delay_report, [("input_path", "flights CSV with header")],
                                  {"k": 20, "penalty": 300.0, "arrival_key": "origin"}),
@@ -45,6 +45,9 @@ def _jobs():
                                          "negations": posts.DEFAULT_LISTS.negations,
                                          "intensify": "additive", "negation": "flip"}),
         "similar_artists": (artists.run_similar_artists, [("input_path", "54-column song TSV")], {"k": 10}),
+        "flight_delay_model": (models.run_flight_delay_model, [("input_path", "flights CSV with header")], {"prior_flights": 20.0}),
+        "song_hotness_model": (models.run_song_hotness_model, [("input_path", "54-column song TSV")], {}),
+        "song_clusters": (models.run_song_clusters, [("input_path", "54-column song TSV")], {"k": 8}),
         "search_refinements": (searches.run_search_refinements, [("input_path", "search log TSV")],
                                {"k": 10, "gap_minutes": 30}),
         "web_conversion_funnel": (web_sessions.run_web_conversion_funnel, [("input_path", "client events JSON lines")],
@@ -68,6 +71,9 @@ SUMMARIES = {
     "top_density_songs": "songs with the most analysed segments per second",
     "sentiment_word_associations": "words over-represented in positive and in negative posts",
     "similar_artists": "for each artist the artists most alike in the terms that describe them",
+    "flight_delay_model": "expected arrival delay of each carrier, route and month",
+    "song_hotness_model": "expected hotness of every song, from its artist and sound",
+    "song_clusters": "groups of songs that sound alike",
     "search_refinements": "what users search for next in the same session, per query",
     "web_conversion_funnel": "people who get from a first page view to each later step, by day of entry",
     "page_keywords": "the words that best set each crawled page apart from the others",

@@ -2,7 +2,8 @@
 
 The rows of a group reach the function one after the other, in the order asked for, so a group need
 not fit in memory.  One task runs the function over a whole group, as only the function knows how its
-rows depend on each other.  Where a built-in aggregate can express the result, prefer it: it is
+rows depend on each other.  A function that only looks at rows near each other can run over slices of a
+group instead (``value_per_group_in_slices``), which spreads a large group.  Where a built-in aggregate can express the result, prefer it: it is
 computed partially in every task, however large the group.
 """
 
@@ -14,6 +15,7 @@ from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,3 +59,22 @@ def value_per_group(df: DataFrame, group: Sequence[str], fn: Callable[[Iterator[
     ``fn`` takes the group's rows as in ``rows_per_group``.
     """
     return rows_per_group(df, group, lambda rows: [(fn(rows),)], result, order)
+
+
+def value_per_group_in_slices(df: DataFrame, group: Sequence[str], fn: Callable[[Iterator[tuple]], object], result: str,
+                              along: str, span: int, merge: Callable[[str], Column] = F.max,
+                              length: int | None = None) -> DataFrame:
+    """``value_per_group`` for a function that depends only on rows less than ``span`` apart in column ``along``.
+
+    A group is cut into slices of ``length`` (64 spans if not given), which are spread over tasks.  Rows less than
+    ``span`` into a slice are in the slice before as well, so all rows that belong together meet in a slice.
+    ``fn`` takes a slice's rows, sorted by ``along``; ``merge`` makes the group's value from those of its
+    slices and must not mind rows that two slices have.  Rows in which ``along`` is null form a slice.
+    """
+    length = length or 64 * span
+    own = F.floor(F.col(along) / F.lit(length)).cast("long")
+    into = F.col(along) - own * F.lit(length)
+    sliced = df.withColumn("_slice", F.explode(F.when(into < span, F.array(own, own - 1)).otherwise(F.array(own))))
+    values = value_per_group(sliced, [*group, "_slice"], fn, result, [along])
+    name = StructType.fromDDL(result).names[0]
+    return values.groupBy(*group).agg(merge(name).alias(name))

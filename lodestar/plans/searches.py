@@ -20,7 +20,7 @@ from lodestar.functions.text import whitespace_tokens
 from lodestar.functions.time import compact_search_time_seconds, utc_text_from_seconds
 from lodestar.operators.ranking import top_k, top_k_per_group
 from lodestar.operators.sessions import DEFAULT_BUCKET_MS, sessionize
-from lodestar.operators.user_functions import value_per_group
+from lodestar.operators.user_functions import value_per_group_in_slices
 from lodestar.sources.text import read_tsv, write_tsv
 
 
@@ -120,9 +120,12 @@ def most_in_span(rows: Iterator[tuple[int]], span: int = 600) -> int:
 
 
 def peak_searches(searches: DataFrame) -> DataFrame:
-    """``(user_id, peak_searches)``: searches in each user's busiest ten minutes, which exposes robots."""
+    """``(user_id, peak_searches)``: searches in each user's busiest ten minutes, which exposes robots.
+
+    A robot's searches are many, so each user's are counted in slices of several hours.
+    """
     timed = timed_searches(searches).where(F.col("user_id").isNotNull()).select("user_id", "_s")
-    return value_per_group(timed, ["user_id"], most_in_span, "peak_searches long", ["_s"])
+    return value_per_group_in_slices(timed, ["user_id"], most_in_span, "peak_searches long", "_s", 600)
 
 
 def distinct_searchers_per_day(searches: DataFrame, lg_registers: int = 14) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.python_udfs import null_propagating_udf
 from lodestar.operators.ranking import enumerate_in_group
-from lodestar.operators.user_functions import rows_per_group, value_per_group
+from lodestar.operators.user_functions import rows_per_group, value_per_group, value_per_group_in_slices
 from lodestar.plans.ngrams import unbroken_years
 from lodestar.plans.posts import post_sentiment_scores
 from lodestar.plans.searches import most_in_span, search_refinements
@@ -38,6 +38,17 @@ def test_groups_reach_the_function_whole_and_in_order(spark):
     assert value_per_group(df.where("false"), ["g"], lambda rows: 1, "v int").collect() == []
 
 
+def test_slices_give_the_value_of_the_whole_group(spark):
+    """One group has a third of all rows; no call sees more than a small part of it."""
+    times = [("busy", t * t % 90_001) for t in range(3000)] + [(f"u{t % 50}", t * 7 - 9000) for t in range(6000)]
+    df = spark.createDataFrame(times + [(None, 5), (None, 604)], "g string, t long")
+    whole = value_per_group(df, ["g"], most_in_span, "most long", ["t"])
+    for length in (600, 1700, None):
+        assert _rows(value_per_group_in_slices(df, ["g"], most_in_span, "most long", "t", 600, length=length)) == _rows(whole)
+    seen = value_per_group_in_slices(df, ["g"], lambda rows: sum(1 for _ in rows), "n long", "t", 600, length=6000)
+    assert 0 < seen.where("g = 'busy'").first().n < 600
+
+
 def test_example_functions():
     assert unevenness("1,2,4") == unevenness("4, 1 ,nan,2") == 2 / 1.5
     assert unevenness("1,2,3") == 1 and unevenness("3,3") is None and unevenness("") is None

@@ -29,6 +29,8 @@ from lodestar.session import checkpoint_root
 BLOCK_MEMBERS = 2048
 # Cells of the matrix slices by which a block's n-grams are compared.
 _CELLS = 1 << 23
+# N-grams whose texts one part of the comparison holds on average.
+_PART_GRAMS = 1 << 22
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 200) -> tuple[int, int]:
@@ -98,7 +100,7 @@ def _signatures(width: int, bands: int, rows: int):
                 flat = flat.take(pa.array(np.flatnonzero(np.repeat(np.diff(bounds) > 0, bands))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(ends), flat)], ["id", "high", "low", "bands"])
+                 pa.ListArray.from_arrays(pa.array(ends), flat), pa.array(np.diff(bounds))], ["id", "high", "low", "bands", "grams"])
     return signatures
 
 
@@ -127,12 +129,12 @@ def _compare(width: int, threshold: Fraction):
         table = table.combine_chunks()
         text = table["text"].chunk(0) if len(table) else pa.array([], pa.string())
         shingles, bounds, prints, _ = _shingles(text, width)
-        node, copies, group, left, right, block = (
-            table[c].to_numpy() for c in ("node", "copies", "group", "left", "right", "block"))
-        order = np.lexsort((prints, node, right, left, group))
-        same = np.all([x[order][1:] == x[order][:-1] for x in (node, right, left, group)], axis=0)
+        node, copies, group, level, left, right, block = (
+            table[c].to_numpy() for c in ("node", "copies", "group", "level", "left", "right", "block"))
+        order = np.lexsort((prints, node, right, left, level, group))
+        same = np.all([x[order][1:] == x[order][:-1] for x in (node, right, left, level, group)], axis=0)
         order = order[np.concatenate(([True], ~same))]
-        keys = np.stack([x[order] for x in (group, left, right)])
+        keys = np.stack([x[order] for x in (group, level, left, right)])
         cuts = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0), [True])))
         nodes, links, roots = [], [], []
         for low, high in zip(cuts[:-1], cuts[1:]):
@@ -140,6 +142,9 @@ def _compare(width: int, threshold: Fraction):
             alike = _alike([np.unique(shingles[bounds[i]:bounds[i + 1]]) for i in at], threshold)
             if left[at[0]] != right[at[0]]:  # pairs within a block are another task's work
                 alike &= block[at][:, None] != block[at][None, :]
+            if level[at[0]] > 0:  # pairs that agree on an earlier band are counted there
+                for earlier in table["earlier"].take(pa.array(at)).combine_chunks().flatten().to_numpy().reshape(len(at), -1).T:
+                    alike &= earlier[:, None] != earlier[None, :]
             np.fill_diagonal(alike, False)
             nodes.append(node[at])
             links.append(alike @ copies[at])
@@ -156,6 +161,31 @@ def _compare(width: int, threshold: Fraction):
     return compare
 
 
+def _meetings(members: DataFrame, block_members: int) -> DataFrame:
+    """Who is compared with whom: all members of a ``group`` and ``level``, in ``blocks`` blocks.
+
+    ``members`` has ``node``, ``root`` (its group of candidates), ``copies``, ``bands`` and ``grams``.  A group that
+    fits in a block, or whose members agree on most bands, is compared whole, at level -1.  Any other is
+    compared by bands, the level being the band's number and ``earlier`` the member's bands before it.
+    """
+    groups = members.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    whole = members.join(groups, "root").select(
+        "node", "copies", "grams", F.col("root").alias("group"), F.lit(-1).alias("level"), "size",
+        F.lit(None).cast("array<long>").alias("earlier"))
+    large = groups.where(F.col("size") > block_members).checkpoint()
+    if not large.isEmpty():
+        banded = members.join(large.select("root"), "root").select("*", F.posexplode("bands").alias("level", "band"))
+        agreeing = banded.groupBy("root", "band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        pairs = agreeing.groupBy("root").agg(F.sum(F.col("size").cast("double") * F.col("size")).alias("pairs"))
+        by_band = large.join(pairs, "root").where(F.col("pairs") < F.col("size").cast("double") * F.col("size")).select("root").checkpoint()
+        whole = whole.join(by_band.withColumnRenamed("root", "group"), "group", "left_anti").unionByName(
+            banded.join(by_band, "root").join(agreeing, ["root", "band"]).select(
+                "node", "copies", "grams", F.col("band").alias("group"), "level", "size",
+                F.slice("bands", F.lit(1), F.col("level")).alias("earlier")))
+    blocks = F.ceil(F.col("size") / F.lit(block_members)).cast("int")
+    return whole.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int")).drop("size")
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.9999,
                            id_col: str = "doc_id", text_col: str = "text",
                            block_members: int = BLOCK_MEMBERS) -> DataFrame:
@@ -177,30 +207,31 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, width:
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     bands, per_band = choose_bands(threshold, recall)
     signed = rows.mapInArrow(_signatures(width, bands, per_band),
-                             "id long, high long, low long, bands array<long>").checkpoint()
+                             "id long, high long, low long, bands array<long>, grams long").checkpoint()
     classes = signed.groupBy("high", "low").agg(
-        F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+        F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"),
+        F.first("grams").alias("grams"))
     banded = classes.select("node", F.explode("bands").alias("band"))
     nearest = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     candidates = connected_components(
         banded.join(nearest, "band").select(F.col("node").alias("a"), F.col("least").alias("b")))
 
-    blocks = F.ceil(F.col("members") / F.lit(block_members)).cast("int")
-    sizes = candidates.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
-    units = (candidates.join(sizes, "root")
-             .select("node", F.col("root").alias("group"), blocks.alias("blocks"),
-                     F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-             .join(classes.groupBy("node").agg(F.sum("copies").alias("copies")), "node")
-             .join(rows.withColumnRenamed("id", "node"), "node")
+    # Of different texts under one id, the one with the smallest print is compared.
+    unsigned = F.col("high").bitwiseXOR(F.lit(-1 << 63))
+    nodes = classes.groupBy("node").agg(F.sum("copies").alias("copies"), F.min_by("bands", unsigned).alias("bands"),
+                                        F.max("grams").alias("grams"))
+    met = _meetings(candidates.join(nodes, "node"), block_members).checkpoint()
+    n_grams = met.agg(F.sum(F.col("grams") * F.col("blocks"))).first()[0] or 0
+    units = (met.join(rows.withColumnRenamed("id", "node"), "node")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "copies", "group", "block", F.least("block", "other").alias("left"),
+             .select("node", "copies", "group", "level", "earlier", "block", F.least("block", "other").alias("left"),
                      F.greatest("block", "other").alias("right"), "text"))
-    n_parts = prime_parts(spark, 4)
-    compared = (units.groupBy(F.pmod(F.xxhash64("group", "left", "right"), F.lit(n_parts)).alias("part"))
+    n_parts = prime_parts(spark, 4, n_grams // _PART_GRAMS)
+    compared = (units.groupBy(F.pmod(F.xxhash64("group", "level", "left", "right"), F.lit(n_parts)).alias("part"))
                 .applyInArrow(_compare(width, limit), "node long, links long, root long").checkpoint())
     roots = connected_components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
-    found = classes.drop("bands").join(links, "node", "left").select(
+    found = classes.drop("bands", "grams").join(links, "node", "left").select(
         "high", "low", F.coalesce("root", "node").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return signed.select("id", "high", "low").join(found, ["high", "low"]).select("id", "class_id", "n_links")

@@ -7,8 +7,8 @@ those words go.
 Windows travel packed: each task sorts the hashes of a batch of texts, decides repeats within the
 batch on the spot, and sends one entry for each remaining window, in one binary value per batch and
 hash part.  A passage shared by millions of documents so costs one entry for each batch.  What a
-part finds goes back to the documents grouped by id part.  All part counts follow
-``spark.sql.shuffle.partitions``.
+part finds goes back to the documents grouped by id part.  There are so many parts that one holds the
+windows of 32 MB of text on average, however much text there is.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from lodestar.llm.word_hashing import window_hashes, within_text, word_hashes
 
 _PACKED = "part int, keys binary, ids binary, positions binary"
 _SECOND_BASE = 0xA0761D6478BD642F
+# Text whose windows, or whose documents, one part holds on average.
+_PART_BYTES = 32 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -148,8 +150,9 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13, id_col: str =
     shorter than a window stays.  A row without id is never an earlier document and stays whole.
     Rows that repeat an id count as copies of one document.
     """
-    n_parts = prime_parts(documents.sparkSession)
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    n_parts = prime_parts(documents.sparkSession, least=n_bytes // _PART_BYTES)
     found = (rows.where("id is not null and text is not null")
              .mapInArrow(_windows_of(width, n_parts), _PACKED)
              .groupBy("part").applyInArrow(_decide(n_parts), "part int, ids binary, positions binary"))

@@ -70,6 +70,17 @@ def test_near_duplicates(documents, texts, block_members):
     assert got == {i: (root[i], len(linked[i])) for i in sets}
 
 
+@pytest.mark.parametrize("block_members", [2048, 5])
+def test_near_duplicates_in_a_long_chain(spark, block_members):
+    """Made-up texts, each sharing most words with the next: one group of candidates, in which few pairs agree on a band."""
+    words = [f"w{i}" for i in range(3700)]
+    texts = {i: " ".join(words[i * 9:i * 9 + 100]) for i in range(400)}
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(96)} for i, t in texts.items()}
+    links = {a: sum(a != b and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) for b in sets) for a in sets}
+    got = near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), block_members=block_members)
+    assert {r.id: (r.class_id, r.n_links) for r in got.collect()} == {i: (0, n) for i, n in links.items()}
+
+
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.9999)
     assert 1 - (1 - 0.8**rows)**bands >= 0.9999 and bands * rows <= 200

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lodestar.llm.bin_packing import best_fit_decreasing
-from lodestar.llm.sharding import assign_shards
+from lodestar.llm.sharding import _fill, assign_shards
 from lodestar.llm.topk_search import top_inner_products
 from lodestar.llm.vantage_search import nearest_by_cosine
 
@@ -96,3 +97,27 @@ def test_shards(spark):
     assert all(len(h) == 1 for h in homes.values())
     assert max(loads.values()) - min(loads.values()) < 0.05 * sum(loads.values()) / 6
     assert assign_shards(spark.createDataFrame([], "doc_id long, text string"), 6).count() == 0
+
+
+def test_shards_of_fixed_capacity(spark):
+    """Made-up texts: copies stay together, no shard is over-full unless by one group, and few bytes are left free."""
+    draw = random.Random(4)
+    rows = [(i, "x" * draw.choice([3, 40, 900]) + str(i % 1500)) for i in range(3000)] + [(None, None), (-1, ""), (-2, "y" * 9000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    sized = documents.select(F.col("doc_id").alias("id"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+                             F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc32"),
+                             F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    total = sized.agg(F.sum("size")).first()[0]
+    for found in (assign_shards(documents, capacity=8000), _fill(sized, 8000, total, 256, room_shards=20)):
+        got = found.collect()
+        assert len(got) == len(rows)
+        loads, shards_of = Counter(), defaultdict(set)
+        for r in got:
+            loads[r.shard] += r.size
+            shards_of[r.size, r.crc32].add(r.shard)
+        assert all(len(shards) == 1 for shards in shards_of.values())
+        assert sorted(loads) == list(range(len(loads))) and len(loads) <= total / 8000 * 1.1 + 1
+        assert [n for n in loads.values() if n > 8000] == [9008]
+    slots = assign_shards(documents, capacity=8000).groupBy("shard").agg(F.min("slot"), F.max("slot") + 1, F.count("*"), F.countDistinct("slot"))
+    assert all(low == 0 and high == n == different for _, low, high, n, different in slots.collect())
+    assert assign_shards(documents.where("false"), capacity=8000).count() == 0

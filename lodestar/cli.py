@@ -52,6 +52,12 @@ def _jobs():
                                {"k": 10, "gap_minutes": 30}),
         "web_conversion_funnel": (web_sessions.run_web_conversion_funnel, [("input_path", "client events JSON lines")],
                                   {"steps": web_sessions.FUNNEL, "window_days": 7}),
+        "web_retention": (web_sessions.run_web_retention, [("input_path", "client events JSON lines")], {}),
+        "web_identities": (web_sessions.run_web_identities,
+                           [("server_log_path", "application-log archive lines"),
+                            ("client_events_path", "client events JSON lines"),
+                            ("id_translation_path", "email,id CSV without header")], {"tag": web_sessions.REQUEST_TAG}),
+        "search_spellings": (searches.run_search_spellings, [("input_path", "search log TSV")], {"ratio": 10.0}),
         "page_keywords": (crawl.run_page_keywords, [("input_paths", "gzipped web-archive files or folder")],
                           {"k": 10, "min_paragraph_words": 10, "min_word_length": 5}),
     }
@@ -76,6 +82,9 @@ SUMMARIES = {
     "song_clusters": "groups of songs that sound alike",
     "search_refinements": "what users search for next in the same session, per query",
     "web_conversion_funnel": "people who get from a first page view to each later step, by day of entry",
+    "web_retention": "people who come back so many days after their first visit, by day of entry",
+    "web_identities": "emails and server user ids that belong to the same person",
+    "search_spellings": "for each search term the far more popular term a typing error away",
     "page_keywords": "the words that best set each crawled page apart from the others",
 }
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar import schemas, tables
 from lodestar.functions.labels import age_bucket, split_words_stats
 from lodestar.functions.text import whitespace_tokens
 from lodestar.functions.time import compact_search_time_seconds, utc_text_from_seconds
-from lodestar.operators.ranking import top_k, top_k_per_group
+from lodestar.operators.ranking import arg_best, top_k, top_k_per_group
 from lodestar.operators.sessions import DEFAULT_BUCKET_MS, sessionize
 from lodestar.operators.user_functions import value_per_group_in_slices
 from lodestar.sources.text import read_tsv, write_tsv
@@ -50,14 +50,17 @@ def searches_by_age(searches: DataFrame, users: DataFrame) -> DataFrame:
     return agg.select("age_bucket", "num_searches", (F.col("_c") / F.col("_t")).alias("avg_word_length"))
 
 
-def search_top_terms(searches: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent lower-cased whitespace terms and their distinct users."""
+def _term_counts(searches: DataFrame) -> DataFrame:
+    """``(term, occurrences, users)`` for every lower-cased whitespace term."""
     terms = searches.where(F.col("query").isNotNull()).select(
         "user_id", F.explode(whitespace_tokens(F.lower("query"))).alias("term")).where(F.col("term") != "")
     per_user = terms.groupBy("term", "user_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_term = per_user.groupBy("term").agg(F.sum("_n").alias("occurrences"),
-                                            F.count("user_id").alias("users"))
-    ranked = top_k(per_term, k, [F.col("occurrences").desc(), F.col("term").asc()])
+    return per_user.groupBy("term").agg(F.sum("_n").alias("occurrences"), F.count("user_id").alias("users"))
+
+
+def search_top_terms(searches: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent lower-cased whitespace terms and their distinct users."""
+    ranked = top_k(_term_counts(searches), k, [F.col("occurrences").desc(), F.col("term").asc()])
     return ranked.select(F.col("rank").cast("int"), "term", "occurrences", "users")
 
 
@@ -108,6 +111,35 @@ def search_refinements(searches: DataFrame, k: int = 10, gap_minutes: int = 30)
     return ranked.select("query", F.col("rank").cast("int"), "next_query", "times", "users")
 
 
+def search_spellings(searches: DataFrame, ratio: float = 10.0) -> DataFrame:
+    """``(term, users, suggestion, suggestion_users)``: for a term the far more popular one a typing error away.
+
+    An error is a character inserted, left out or replaced, or two neighbours swapped; the suggestion has at least
+    ``ratio`` times the users.  Terms an error apart are equal once one character or none is taken out of each, so
+    they meet on what is left, and the places of the missing characters tell whether it is one error.
+    """
+    def without(term: str | Column, place: str | Column) -> Column:
+        term, place = (F.col(c) if isinstance(c, str) else c for c in (term, place))
+        return F.when(place.isNull(), term).otherwise(
+            F.concat(F.substring(term, F.lit(1), place), F.substring(term, place + 2, F.length(term))))
+
+    terms = _term_counts(searches).where("users > 0").select("term", "users")
+    places = F.concat(F.array(F.lit(None).cast("int")), F.sequence(F.lit(0), F.length("term") - 1))
+    # Only hashes of the rests travel, as a long term has as many rests as characters.
+    rests = terms.select("term", "users", F.explode(F.transform(places, lambda i: F.struct(
+        i.alias("place"), F.xxhash64(without("term", i)).alias("rest")))).alias("_r")).select("term", "users", "_r.*")
+    popular = rests.where(F.col("users") >= ratio).select(
+        F.col("term").alias("suggestion"), F.col("users").alias("suggestion_users"), F.col("place").alias("other"), "rest")
+    near, char = F.col("place") - F.col("other"), lambda term, place: F.substring(F.col(term), F.col(place) + 1, F.lit(1))
+    one_error = (F.col("place").isNull() != F.col("other").isNull()) | (near == 0) | (
+        (F.abs(near) == 1) & (char("term", "place") == char("suggestion", "other")))
+    pairs = rests.join(popular, "rest").where(
+        (F.col("suggestion_users") >= F.col("users") * ratio) & (F.col("term") != F.col("suggestion")) & one_error
+        & (without("term", "place") == without("suggestion", "other")))
+    best = arg_best(pairs, ["term", "users"], [-F.col("suggestion_users"), F.col("suggestion")], ["suggestion", "suggestion_users"])
+    return best.select("term", "users", "suggestion", "suggestion_users")
+
+
 def most_in_span(rows: Iterator[tuple[int]], span: int = 600) -> int:
     """The largest number of ascending times that lie within ``span`` of each other, its end excluded."""
     recent, most = deque(), 0
@@ -169,6 +201,10 @@ def search_refinements_tables(spark, root):
     return search_refinements(_searches(spark, root))
 
 
+def search_spellings_tables(spark, root):
+    return search_spellings(_searches(spark, root))
+
+
 def peak_searches_tables(spark, root):
     return peak_searches(_searches(spark, root))
 
@@ -198,3 +234,8 @@ def run_search_refinements(spark: SparkSession, input_path, output_path: str, k:
     as TSV to ``output_path``."""
     found = search_refinements(read_tsv(spark, input_path, schemas.SEARCHES), k, gap_minutes)
     write_tsv(found, output_path, replace=replace)
+
+
+def run_search_spellings(spark: SparkSession, input_path, output_path: str, ratio: float = 10.0, replace: bool = False) -> None:
+    """Read a search log as positional TSV and write the suggested spellings as TSV to ``output_path``."""
+    write_tsv(search_spellings(read_tsv(spark, input_path, schemas.SEARCHES), ratio), output_path, replace=replace)

@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar import schemas, tables
 from lodestar.functions.time import iso_millis_text, iso_to_millis, utc_date_from_seconds
+from lodestar.operators.components import connected_components
 from lodestar.operators.intervals import overlap_join
 from lodestar.operators.ranking import arg_best, enumerate_in_group
 from lodestar.operators.sessions import session_bounds, sessionize
@@ -162,6 +163,46 @@ def conversion_funnel(events: DataFrame, steps: Sequence[str] = FUNNEL, window_d
             .select("entry_date", "step", "event", people.alias("people"), (people / F.col("entered")).alias("rate")))
 
 
+def retention(events: DataFrame) -> DataFrame:
+    """How many of the people who first came on a UTC day are active again so many days later.
+
+    ``(entry_date, day, people, rate)`` for identified people; day 0 is the entry and has rate 1.  Days on which
+    none of them came have no row.
+    """
+    active = client_events_clean(events).select("_p", F.floor(F.col("_t") / 86400).cast("int").alias("_d")).distinct()
+    entered = active.withColumn("_entry", F.min("_d").over(Window.partitionBy("_p")))
+    people = entered.groupBy("_entry", (F.col("_d") - F.col("_entry")).alias("day")).agg(F.count(F.lit(1)).alias("people"))
+    at_entry = F.max(F.when(F.col("day") == 0, F.col("people"))).over(Window.partitionBy("_entry"))
+    return people.select(F.date_from_unix_date("_entry").cast("string").alias("entry_date"), "day", "people",
+                         (F.col("people") / at_entry).alias("rate"))
+
+
+def identities(payloads: DataFrame, events: DataFrame, id_translation: DataFrame) -> DataFrame:
+    """``(kind, identity, person, actions)``: which emails and server user ids belong to the same person.
+
+    Identities that a chain of translations links are one person, named by the smallest email or, without one,
+    by the smallest user id.  Emails are compared in lower case.  ``actions`` counts an identity's client events
+    and server requests.
+    """
+    def email(column: str) -> Column:
+        return F.lower(F.btrim(F.col(column), F.lit(" \t\n\x0b\f\r")))
+
+    def seen(rows: DataFrame, kind: str, identity: str | Column, action: int) -> DataFrame:
+        identity = F.col(identity) if isinstance(identity, str) else identity
+        return rows.select(F.lit(kind).alias("kind"), identity.alias("identity"), F.lit(action).alias("action"))
+
+    requests = payloads.where("user_id is not null and unix_time is not null")
+    every = reduce(DataFrame.unionByName, [
+        seen(id_translation, "email", email("email"), 0), seen(id_translation, "user_id", "id", 0),
+        seen(client_events_clean(events), "email", email("_p"), 1), seen(requests, "user_id", "user_id", 1)])
+    counted = every.where("identity <> ''").groupBy("kind", "identity").agg(F.sum("action").cast("long").alias("actions"))
+    links = id_translation.select(email("email").alias("email"), "id").where("email <> '' and id <> ''")
+    # As 'email:' sorts before 'user_id:', the smallest name of a group is its person's.
+    persons = connected_components(links.select(F.concat(F.lit("email:"), "email").alias("a"), F.concat(F.lit("user_id:"), "id").alias("b")))
+    return (counted.withColumn("node", F.concat("kind", F.lit(":"), "identity")).join(persons, "node", "left")
+            .select("kind", "identity", F.coalesce("root", "node").alias("person"), "actions"))
+
+
 def client_event_counts(events: DataFrame) -> DataFrame:
     """Per UTC day and event name: events and distinct people."""
     c = client_events_clean(events).select(
@@ -259,6 +300,14 @@ def conversion_funnel_tables(spark, root):
     return conversion_funnel(_events(spark, root))
 
 
+def retention_tables(spark, root):
+    return retention(_events(spark, root))
+
+
+def identities_tables(spark, root):
+    return identities(request_payloads(_log(spark, root)), _events(spark, root), _ids(spark, root))
+
+
 def client_event_counts_tables(spark, root):
     return client_event_counts(_events(spark, root))
 
@@ -293,3 +342,17 @@ def run_web_conversion_funnel(spark: SparkSession, input_path, output_path: str,
     by day of entry, as TSV to ``output_path``."""
     funnel = conversion_funnel(read_json(spark, input_path, schemas.CLIENT_EVENTS), steps, window_days)
     write_tsv(funnel.orderBy("entry_date", "step"), output_path, replace=replace)
+
+
+def run_web_retention(spark: SparkSession, input_path, output_path: str, replace: bool = False) -> None:
+    """Read client events (JSON lines) and write how many people come back, by day of entry, as TSV."""
+    found = retention(read_json(spark, input_path, schemas.CLIENT_EVENTS))
+    write_tsv(found.orderBy("entry_date", "day"), output_path, replace=replace)
+
+
+def run_web_identities(spark: SparkSession, server_log_path: str, client_events_path: str, id_translation_path: str,
+                       output_path: str, tag: str = REQUEST_TAG, replace: bool = False) -> None:
+    """Read archive lines, client events (JSON lines) and the headerless id CSV, and write each identity's person as TSV."""
+    ids = read_csv(spark, id_translation_path, schemas.ID_TRANSLATION, header=False)
+    events = read_json(spark, client_events_path, schemas.CLIENT_EVENTS)
+    write_tsv(identities(request_payloads(read_app_log(spark, server_log_path), tag), events, ids), output_path, replace=replace)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.llm.memory import bound_batches, release_memory
 from lodestar.llm.partitions import prime_parts
 from lodestar.llm.word_hashing import window_hashes, within_text, word_hashes
 
@@ -88,6 +89,7 @@ def _windows_of(width: int, n_parts: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
                 ["part", "keys", "ids", "positions"])
+        release_memory()
     return windows
 
 
@@ -151,6 +153,7 @@ def drop_repeated_passages(documents: DataFrame, width: int = 13, id_col: str =
     Rows that repeat an id count as copies of one document.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    bound_batches(documents.sparkSession)
     n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     n_parts = prime_parts(documents.sparkSession, least=n_bytes // _PART_BYTES)
     found = (rows.where("id is not null and text is not null")

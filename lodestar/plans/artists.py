@@ -1,45 +1,32 @@
 """Artists that are alike in the terms that describe them.
 
 Artists whose terms stand in the same proportions are one profile, so however many share one, they are compared
-once.  Profiles meet through the terms they share.  Terms that many profiles have would make nearly all of them meet
-and say little, so pairs are first made by the other terms only.  What a profile could still gain from its common
-terms is bounded by their part of its length.  Only where that bound exceeds what has been found are its common
-terms tried too.
+once.  Of each profile only the most similar others are kept while all are compared, so that terms that nearly all
+artists have make no table of pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar import schemas, tables
+from lodestar.operators.cosine import most_similar
 from lodestar.operators.ranking import top_k_per_group
 from lodestar.session import checkpoint_root
 from lodestar.sources.text import read_tsv, write_tsv
 
-# A similarity may be this much below the true one of its rank.
-_ACCURACY = 0.9
 
-
-def _similarities(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``(profile, other, similarity)`` of different pairs of profiles, from all their terms."""
-    def side(name: str) -> DataFrame:
-        return profiles.select(F.col("profile").alias(name), F.col("weights").alias(f"{name}_weights"), F.col("square").alias(f"{name}_square"))
-    shared: Column = F.aggregate(F.map_entries("profile_weights"), F.lit(0).cast("long"), lambda total, e: total + e["value"]
-                                 * F.coalesce(F.try_element_at("other_weights", e["key"]), F.lit(0).cast("long")))
-    return (pairs.distinct().join(side("profile"), "profile").join(side("other"), "other")
-            .select("profile", "other", (shared / (F.sqrt("profile_square") * F.sqrt("other_square"))).alias("similarity")))
-
-
-def similar_artists(songs: DataFrame, k: int = 10, common: int = 1000) -> DataFrame:
+def similar_artists(songs: DataFrame, k: int = 10, common: int = 64) -> DataFrame:
     """For each artist the ``k`` most similar others: ``(artist_id, rank, similar_artist_id, similarity)``.
 
     An artist's weight for a term is the number of their songs that list it in ``artist_terms``, a comma-separated
     text in which ``nan`` and empty items do not count; the similarity is the cosine of two artists' weights.  It is
-    exact, and at each rank at least 0.9 times the highest possible.  Artists without shared terms are never
-    similar.  A term is common if more than ``common`` profiles have it.
+    exact, and the highest possible at each rank.  Artists without shared terms are never similar.  A term is common
+    if more than ``common`` of the profiles compared at a time have it, which changes only how it is multiplied.
     """
-    checkpoint_root(songs.sparkSession)
+    spark = songs.sparkSession
+    checkpoint_root(spark)
     terms = F.array_remove(F.array_remove(F.array_distinct(F.split("artist_terms", ",")), ""), "nan")
     weights = (songs.where("artist_id IS NOT NULL").select("artist_id", F.explode(terms).alias("term"))
                .groupBy("artist_id", "term").agg(F.count(F.lit(1)).alias("weight")))
@@ -48,37 +35,22 @@ def similar_artists(songs: DataFrame, k: int = 10, common: int = 1000) -> DataFr
     # Equal shares of the squared length mean equal proportions.
     shape = F.transform("terms", lambda t: F.struct(t["term"], t["weight"] * t["weight"] / F.col("square")))
     artists = artists.withColumn("profile", F.sha2(F.to_json(shape), 256)).checkpoint()
-    profiles = artists.groupBy("profile").agg(F.min_by(F.struct("terms", "square"), "artist_id").alias("first")).select(
-        "profile", F.map_from_entries("first.terms").alias("weights"), "first.square").checkpoint()
+    # Numbered in the order of their first artists, so that ties between profiles go to the smaller artist id.  As
+    # many parts as tasks run at once are enough, as each gives a list of the best for every profile.
+    profiles = (artists.groupBy("profile").agg(F.min("artist_id").alias("artist_id"), F.min_by(F.struct("terms", "square"), "artist_id").alias("first"))
+                .repartitionByRange(spark.sparkContext.defaultParallelism, "artist_id").sortWithinPartitions("artist_id")
+                .select("profile", F.monotonically_increasing_id().alias("id"), F.col("first.terms.term").alias("terms"),
+                        F.col("first.terms.weight").alias("weights"), "first.square").checkpoint())
+    members = artists.select("artist_id", "profile").join(profiles.select("profile", "id"), "profile").select("artist_id", "id").checkpoint()
     # More of a profile's artists are never needed, as all of them are equally similar to any other.
-    shown = top_k_per_group(artists.select("profile", "artist_id"), ["profile"], k + 1, [F.col("artist_id")], rank_col="_n").select(
-        F.col("profile").alias("other"), F.col("artist_id").alias("similar_artist_id")).checkpoint()
-
-    held = profiles.select("profile", "square", F.explode("weights").alias("term", "weight"))
-    often = held.groupBy("term").agg((F.count(F.lit(1)) > common).alias("is_common")).checkpoint()
-    held = held.join(often, "term").select("profile", "term", "is_common", (F.col("weight") * F.col("weight") / F.col("square")).alias("part")).checkpoint()
-
-    def meeting(own: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.select("term", F.col("profile").alias("other"), *[c for c in others.columns if c not in held.columns])
-        return own.join(others, "term").where("profile <> other")
-
-    def best(found: DataFrame) -> DataFrame:
-        """The most similar artists of each profile, one more than asked for, as an artist's own row may be among them."""
-        return top_k_per_group(found.join(shown, "other"), ["profile"], k + 1, [F.desc("similarity"), F.col("similar_artist_id")], rank_col="_n")
-
-    itself = profiles.select("profile", F.col("profile").alias("other"), F.lit(1.0).alias("similarity"))
-    rare = held.where("not is_common")
-    found = itself.unionByName(_similarities(meeting(rare, rare).select("profile", "other"), profiles)).checkpoint()
-    reached = best(found).groupBy("profile").agg(F.min(F.when(F.col("_n") == k + 1, F.col("similarity"))).alias("reached"))
-    bounds = held.where("is_common").groupBy("profile").agg(F.sqrt(F.sum("part")).alias("bound"))
-    open_ = (bounds.join(reached, "profile").withColumn("reached", F.coalesce("reached", F.lit(0.0)))
-             .where(F.col("bound") * F.lit(_ACCURACY) > F.col("reached")).checkpoint())
-    common_terms = held.where("is_common")
-    more = meeting(common_terms.join(open_, "profile"), common_terms.join(bounds.withColumnRenamed("bound", "other_bound"), "profile")).where(
-        F.col("bound") * F.col("other_bound") * F.lit(_ACCURACY) > F.col("reached")).select("profile", "other")
-    found = found.unionByName(_similarities(more.join(found, ["profile", "other"], "left_anti"), profiles))
-
-    each = artists.select("artist_id", "profile").join(best(found).drop("_n"), "profile").where("artist_id <> similar_artist_id")
+    shown = top_k_per_group(members, ["id"], k + 1, [F.col("artist_id")], rank_col="_n").select(
+        F.col("id").alias("other"), F.col("artist_id").alias("similar_artist_id"))
+
+    # One more than asked for, as an artist's own row may be among them.
+    itself = profiles.select("id", F.col("id").alias("other"), F.lit(1.0).alias("similarity"))
+    found = itself.unionByName(most_similar(profiles, k + 1, common)).join(shown, "other")
+    best = top_k_per_group(found, ["id"], k + 1, [F.desc("similarity"), F.col("similar_artist_id")], rank_col="_n").drop("_n", "other")
+    each = members.join(best, "id").where("artist_id <> similar_artist_id")
     return top_k_per_group(each, ["artist_id"], k, [F.desc("similarity"), F.col("similar_artist_id")]).select(
         "artist_id", F.col("rank").cast("int").alias("rank"), "similar_artist_id", F.least("similarity", F.lit(1.0)).alias("similarity"))
 

@@ -12,6 +12,7 @@ import pytest
 
 from lodestar import tables
 from lodestar.cli import main
+from lodestar.operators import cosine
 from lodestar.plans.artists import similar_artists, similar_artists_tables
 from lodestar.sources.text import write_tsv
 
@@ -48,6 +49,35 @@ def test_similarities(spark, common):
     _check(songs, similar_artists(spark.createDataFrame(songs, "artist_id string, artist_terms string"), common=common).collect())
 
 
+def _alike(n):
+    """Made-up artists of whom nearly all share a term with each other."""
+    draw = random.Random(n)
+    return [(f"a{i}", ",".join(draw.sample([f"t{t}" for t in range(40)], 12))) for i in range(n)]
+
+
+def test_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cosine, "_BLOCK_ROWS", 60)
+    monkeypatch.setattr(cosine, "_TILE_ROWS", 16)
+    songs = _alike(150) + [(f"b{i}", f"t{i % 3},own{i // 2}") for i in range(30)]
+    _check(songs, similar_artists(spark.createDataFrame(songs, "artist_id string, artist_terms string"), k=3).collect(), k=3)
+
+
+def test_stored_bytes_grow_with_the_artists_not_their_pairs(spark):
+    before = spark.sparkContext.getCheckpointDir()
+
+    def stored(n):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(work)
+        found = similar_artists(spark.createDataFrame(_alike(n), "artist_id string, artist_terms string"))
+        size = sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(work) for name in names)
+        assert found.count() == 10 * n
+        return size
+    try:
+        assert stored(600) < 3 * stored(300)
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+
+
 def test_table_and_command(spark, sf_small):
     songs = [tuple(r) for r in tables.load(spark, sf_small, "songs", "artist_id", "artist_terms").collect()]
     _check(songs, similar_artists_tables(spark, sf_small).collect())
